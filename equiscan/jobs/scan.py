@@ -1,12 +1,16 @@
-"""Jobs of the momentum screen."""
+"""Jobs of the momentum screen: indicators, snapshot, candidates, thresholds, selection and the
+reports, funnel, backtest and parameter grid built on them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from equiscan.config import ScanConfig
+from equiscan.config import DEFAULT_AS_OF, ScanConfig
 from equiscan.operators.indicators import indicator_panel as _panel
-from equiscan.operators.screen import gain_thresholds as _thresholds
+from equiscan.operators.report import format_scan_report
+from equiscan.operators.screen import approx_gain_thresholds as _approx_thresholds
 from equiscan.operators.snapshot import latest_bars as _latest
 from equiscan.plans import scan as plan
 from equiscan.sources import load_bars, load_securities
@@ -27,21 +31,68 @@ def latest_bars(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConf
     return _latest(_panel(load_bars(spark, tables_dir), cfg))
 
 
-def _stages(spark: SparkSession, tables_dir: str, cfg: ScanConfig) -> plan.ScanStages:
+def stages(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> plan.ScanStages:
     return plan.run_stages(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
 
 
 def screen_candidates(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
-    """Snapshots passing the base filter, exclusions and trend rule."""
-    return _stages(spark, tables_dir, cfg).candidates
+    """Snapshots passing the base filter, exclusions and trend rule: the threshold population."""
+    return stages(spark, tables_dir, cfg).candidates
 
 
 def gain_thresholds(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
-    """The exact percentile thresholds of the three gains over the candidates."""
-    return _thresholds(_stages(spark, tables_dir, cfg).candidates, cfg)
+    """The exact percentile thresholds of the three gains over the candidates, with counts."""
+    return stages(spark, tables_dir, cfg).thresholds
+
+
+def horizon_leaders(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """Per horizon, the candidates whose gain reaches its threshold."""
+    return plan.horizon_leaders(stages(spark, tables_dir, cfg))
 
 
 def momentum_scan(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """The flagship screen: liquidity, range, price, exclusions and trend, then the top gainers of
     any horizon by percentile, numbered by one-month gain."""
-    return plan.momentum_scan(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
+    return plan.selection(stages(spark, tables_dir, cfg))
+
+
+def scan_report(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen's result as the printed report."""
+    return format_scan_report(momentum_scan(spark, tables_dir, cfg))
+
+
+def export_watchlist(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig(),
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The one-line watchlist of the selection and its dated file name; write it with
+    :func:`equiscan.sinks.write_watchlist`."""
+    return plan.export_watchlist(momentum_scan(spark, tables_dir, cfg), as_of)
+
+
+def scan_dropouts(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """For every ticker with bars, where it leaves the screen, or ``selected``."""
+    return plan.scan_dropouts(stages(spark, tables_dir, cfg), cfg)
+
+
+def scan_funnel(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """Tickers left after each stage of the screen, as one row."""
+    return plan.scan_funnel(plan.scan_dropouts(stages(spark, tables_dir, cfg), cfg))
+
+
+def approx_gain_thresholds(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """Sketch-based thresholds, within 0.1 % of the candidate count of the exact rank."""
+    return _approx_thresholds(stages(spark, tables_dir, cfg).candidates, cfg)
+
+
+def approx_momentum_scan(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen under sketch-based thresholds."""
+    return plan.approx_momentum_scan(stages(spark, tables_dir, cfg), cfg)
+
+
+def scan_parameter_grid(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen under twelve settings of minimum ADR, trend rule and industry exclusion."""
+    return plan.scan_parameter_grid(stages(spark, tables_dir, cfg), cfg)
+
+
+def scan_history(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen replayed as of every stored trading date."""
+    return plan.scan_history(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)

@@ -1,13 +1,24 @@
 """Rolling indicators of the screen, per ticker over its own bars in date order.
 
 Windows count bars, not calendar days, and a rolling value is defined only when every bar of its
-window has a non-null input. All indicators share one window partitioning, so Spark computes them
-with a single shuffle by ticker, one sort and one Window operator.
+window has a non-null input.
+
+Cost. Spark evaluates a sliding frame by re-aggregating the whole frame for every row, so a
+200-bar mean costs 200 updates per bar. Here only short frames slide; longer ones are built from
+linear-time pieces:
+
+* a long mean is a difference of running sums (running frames are incremental) divided by ``n``;
+* a long minimum is the minimum of a few lagged minimums of a shorter window (minimums may
+  overlap), e.g. 63 bars from three 21-bar blocks and 126 from two 63-bar blocks;
+* "all ``n`` inputs present" is a difference of running counts, exact in integers.
+
+All pieces share one partitioning and order, so the plan still has a single shuffle by ticker and
+a single sort; each stacked Window operator streams over the sorted rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.config import ScanConfig
@@ -17,6 +28,9 @@ from equiscan.schemas import BAR_COLUMNS
 # Added to the low before dividing, so a zero low gives a huge factor rather than an error.
 RANGE_EPSILON = 1e-9
 
+# Frames up to this many bars slide; longer means use running sums.
+SLIDING_LIMIT = 32
+
 INDICATOR_COLUMNS = [
     "ma200",
     "dollar_volume",
@@ -27,6 +41,9 @@ INDICATOR_COLUMNS = [
     "gain_6m",
 ]
 
+_ORDER = Window.partitionBy("ticker").orderBy("date")
+_RUNNING = _ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 def dollar_volume() -> Column:
     return F.col("close") * F.col("volume")
@@ -36,43 +53,74 @@ def range_factor() -> Column:
     return F.try_divide(F.col("high"), F.col("low") + F.lit(RANGE_EPSILON))
 
 
-def moving_average(n: int) -> Column:
-    return rolling_full(F.avg, "close", n)
-
-
-def avg_dollar_volume(n: int) -> Column:
-    return rolling_full(F.avg, dollar_volume(), n)
-
+def _lagged(c: str, n: int) -> Column:
+    return F.coalesce(F.lag(c, n).over(_ORDER), F.lit(0))
 
-def adr_percent(n: int) -> Column:
-    """Average daily range: mean of high / low over ``n`` bars, minus one, in percent."""
-    return (rolling_full(F.sum, range_factor(), n) / F.lit(float(n)) - F.lit(1.0)) * F.lit(100.0)
 
-
-def rolling_low(n: int) -> Column:
-    return rolling_full(F.min, "low", n)
-
-
-def gain_from_low(n: int) -> Column:
-    """Rise of the close above the lowest low of the last ``n`` bars, in percent. NULL when that
-    low is zero or the close is missing."""
-    return (F.try_divide(F.col("close"), rolling_low(n)) - F.lit(1.0)) * F.lit(100.0)
-
-
-def indicator_columns(cfg: ScanConfig = ScanConfig()) -> list[Column]:
-    return [
-        moving_average(cfg.ma_window).alias("ma200"),
-        dollar_volume().alias("dollar_volume"),
-        avg_dollar_volume(cfg.dollar_volume_window).alias("avg_dollar_volume"),
-        adr_percent(cfg.adr_window).alias("adr_percent"),
-        gain_from_low(cfg.gain_window_1m).alias("gain_1m"),
-        gain_from_low(cfg.gain_window_3m).alias("gain_3m"),
-        gain_from_low(cfg.gain_window_6m).alias("gain_6m"),
-    ]
+def _mean_columns(src: Column, n: int, tag: str) -> tuple[dict[str, Column], Column]:
+    """(running columns to add first, mean expression) of the mean over ``n`` bars."""
+    if n <= SLIDING_LIMIT:
+        return {}, rolling_full(F.avg, src, n)
+    s, c = f"_s_{tag}", f"_c_{tag}"
+    first = {s: F.sum(F.coalesce(src, F.lit(0.0))).over(_RUNNING), c: F.count(src).over(_RUNNING)}
+    full = (F.row_number().over(_ORDER) >= n) & ((F.col(c) - _lagged(c, n)) == n)
+    mean = F.when(full, (F.col(s) - _lagged(s, n)) / F.lit(float(n)))
+    return first, mean
 
 
 def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """Every bar with its indicators: ``ma200``, ``dollar_volume``, ``avg_dollar_volume``,
     ``adr_percent`` and ``gain_1m``/``gain_3m``/``gain_6m``."""
     extra = [c for c in bars.columns if c not in BAR_COLUMNS]
-    return bars.select(*BAR_COLUMNS, *extra, *indicator_columns(cfg))
+    base = bars.select(*BAR_COLUMNS, *extra)
+
+    ma_first, ma = _mean_columns(F.col("close"), cfg.ma_window, "ma")
+    dv_first, adv = _mean_columns(dollar_volume(), cfg.dollar_volume_window, "dv")
+
+    # Minimums of the low over each gain window, each built from the largest shorter one.
+    windows = sorted({cfg.gain_window_1m, cfg.gain_window_3m, cfg.gain_window_6m})
+    levels: list[dict[str, Column]] = [{}]
+    raw: dict[int, str] = {}
+    depth: dict[int, int] = {}
+    for n in windows:
+        name = f"_min_{n}"
+        shorter = [b for b in raw if b <= n]
+        if not shorter:
+            levels[0][name] = F.min("low").over(_ORDER.rowsBetween(-(n - 1), 0))
+            depth[n] = 0
+        else:
+            b = max(shorter)
+            lags = [F.col(raw[b])] + [F.lag(raw[b], j * b).over(_ORDER) for j in range(1, n // b)]
+            if n % b:
+                lags.append(F.lag(raw[b], n - b).over(_ORDER))
+            d = depth[b] + 1
+            while len(levels) <= d:
+                levels.append({})
+            levels[d][name] = F.least(*lags)
+            depth[n] = d
+        raw[n] = name
+    levels[0]["_c_low"] = F.count("low").over(_RUNNING)
+    levels[0]["_rn"] = F.row_number().over(_ORDER)
+
+    first = {**ma_first, **dv_first, **levels[0]}
+    out = base.withColumns(first)
+    for lvl in levels[1:]:
+        out = out.withColumns(lvl)
+
+    def gain(n: int) -> Column:
+        full = (F.col("_rn") >= n) & ((F.col("_c_low") - _lagged("_c_low", n)) == n)
+        low_n = F.when(full, F.col(raw[n]))
+        return (F.try_divide(F.col("close"), low_n) - F.lit(1.0)) * F.lit(100.0)
+
+    adr = (rolling_full(F.sum, range_factor(), cfg.adr_window) / F.lit(float(cfg.adr_window))
+           - F.lit(1.0)) * F.lit(100.0)
+    return out.select(
+        *BAR_COLUMNS, *extra,
+        ma.alias("ma200"),
+        dollar_volume().alias("dollar_volume"),
+        adv.alias("avg_dollar_volume"),
+        adr.alias("adr_percent"),
+        gain(cfg.gain_window_1m).alias("gain_1m"),
+        gain(cfg.gain_window_3m).alias("gain_3m"),
+        gain(cfg.gain_window_6m).alias("gain_6m"),
+    )

@@ -1,33 +1,43 @@
 """The momentum screen and the reports built on it.
 
-Plan shape: one shuffle by ticker computes every indicator and the per-ticker snapshot; the
-snapshot joins the security dimension (a broadcast when Spark's size estimate allows it, a
-shuffle join otherwise); the candidates are pinned in the checkpoint folder because the exact
-thresholds and the selection read them several times; the thresholds come back as one row of
-literals; the result is numbered by a parallel global sort.
+Plan shape: one shuffle by ticker computes every indicator and the per-ticker snapshot, which is
+pinned in the checkpoint folder because every later stage reads it; the snapshot joins the security
+dimension (a broadcast when Spark's size estimate allows, a shuffle join otherwise); the exact
+thresholds come back as one row of literals; the selection is numbered by a parallel global sort.
+
+Backtests and parameter grids run the same rules once per group (scan date or setting): the
+thresholds are grouped quantiles and the numbering restarts per group, so no group is gathered in
+one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.config import ScanConfig
+from equiscan.operators import screen
 from equiscan.operators.indicators import indicator_panel
+from equiscan.operators.report import watchlist
 from equiscan.operators.screen import (
     GAIN_COLUMNS,
+    THRESHOLD_COLUMNS,
+    any_horizon,
+    approx_gain_thresholds,
     attach_securities,
     gain_thresholds,
     rank_results,
     screen_candidates,
     select_leaders,
+    with_thresholds,
 )
-from equiscan.operators.snapshot import market_snapshot
+from equiscan.operators.snapshot import SNAPSHOT_COLUMNS, market_snapshot
 from equiscan.session import pin
 
+SECURITY_FIELDS = ["ticker", "exchange", "asset_class", "sector", "industry"]
 CANDIDATE_COLUMNS = ["ticker", "date", "close", "ma200", "avg_dollar_volume", "adr_percent",
                      *GAIN_COLUMNS, "sector", "industry", "exchange", "asset_class"]
 RESULT_COLUMNS = ["rank", "ticker", "date", "close", "adr_percent", "avg_dollar_volume",
@@ -39,67 +49,193 @@ class ScanStages:
     """Intermediate frames of one screen run."""
 
     snapshot: DataFrame
+    securities: DataFrame
     joined: DataFrame
     candidates: DataFrame
     thresholds: DataFrame
-    selected: DataFrame
 
 
 def snapshot_of(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     return market_snapshot(indicator_panel(bars, cfg))
 
 
-def run_stages(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig(),
-               snapshot: DataFrame | None = None) -> ScanStages:
-    snap = snapshot if snapshot is not None else snapshot_of(bars, cfg)
-    joined = attach_securities(snap, securities.select(
-        "ticker", "exchange", "asset_class", "sector", "industry"))
-    candidates = pin(screen_candidates(joined, cfg).select(*CANDIDATE_COLUMNS))
+def run_stages(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> ScanStages:
+    snap = pin(snapshot_of(bars, cfg))
+    secs = securities.select(*SECURITY_FIELDS)
+    joined = attach_securities(snap, secs)
+    candidates = screen_candidates(joined, cfg).select(*CANDIDATE_COLUMNS)
     thresholds = gain_thresholds(candidates, cfg)
-    selected = select_leaders(candidates, thresholds)
-    return ScanStages(snap, joined, candidates, thresholds, selected)
+    return ScanStages(snap, secs, joined, candidates, thresholds)
+
+
+def selection(stages: ScanStages) -> DataFrame:
+    return rank_results(select_leaders(stages.candidates, stages.thresholds)).select(*RESULT_COLUMNS)
 
 
 def momentum_scan(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """The screen's selection, numbered by one-month gain. Empty (typed) when nothing passes."""
-    stages = run_stages(bars, securities, cfg)
-    return rank_results(stages.selected).select(*RESULT_COLUMNS)
-
-
-def scan_funnel(stages: ScanStages, bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
-    """Ticker counts left after each stage of the screen, as one row."""
-    from equiscan.operators.screen import base_ok, exclusions_ok, trend_ok
-
-    joined = stages.joined.agg(
-        F.count(F.lit(1)).alias("joined"),
-        F.count_if(F.coalesce(base_ok(cfg), F.lit(False))).alias("passed_base"),
-        F.count_if(F.coalesce(base_ok(cfg), F.lit(False)) & exclusions_ok(cfg)).alias("after_exclusions"),
-        F.count_if(F.coalesce(base_ok(cfg), F.lit(False)) & exclusions_ok(cfg) & trend_ok(cfg)).alias("after_trend"),
-    ).first()
-    tickers = bars.select("ticker").distinct().count()
-    selected = stages.selected.count()
-    spark = bars.sparkSession
-    return spark.range(1).select(
-        F.lit(tickers).cast("bigint").alias("tickers_with_bars"),
-        *[F.lit(joined[c]).cast("bigint").alias(c)
-          for c in ("joined", "passed_base", "after_exclusions", "after_trend")],
-        F.lit(selected).cast("bigint").alias("selected"),
-    )
+    return selection(run_stages(bars, securities, cfg))
+
+
+def export_watchlist(results: DataFrame, as_of: dt.date) -> DataFrame:
+    return watchlist(results, as_of)
+
+
+def horizon_leaders(stages: ScanStages) -> DataFrame:
+    return screen.horizon_leaders(stages.candidates, stages.thresholds)
 
 
-def stage_of(cfg: ScanConfig) -> list[tuple[str, object]]:
-    """Screen stages in the order a ticker meets them, as (name, passing predicate)."""
-    from equiscan.operators.screen import adr_ok, industry_ok, price_ok, sector_ok, trend_ok, volume_ok
+def approx_momentum_scan(stages: ScanStages, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The selection under sketch-based thresholds (rank error at most 0.1 % of the candidates)."""
+    thresholds = approx_gain_thresholds(stages.candidates, cfg)
+    return rank_results(select_leaders(stages.candidates, thresholds)).select(
+        "rank", "ticker", "close", "adr_percent", "avg_dollar_volume", *GAIN_COLUMNS)
 
-    return [
-        ("volume", F.coalesce(volume_ok(cfg), F.lit(False))),
-        ("adr", F.coalesce(adr_ok(cfg), F.lit(False))),
-        ("price", F.coalesce(price_ok(cfg), F.lit(False))),
-        ("sector", sector_ok(cfg)),
-        ("industry", industry_ok(cfg)),
-        ("trend", trend_ok(cfg)),
+
+def _first_failure(cfg: ScanConfig) -> Column:
+    """Name of the first screen rule a joined snapshot fails, or NULL when it is a candidate."""
+    rules = [
+        ("volume", screen.volume_ok(cfg)),
+        ("adr", screen.adr_ok(cfg)),
+        ("price", screen.price_ok(cfg)),
+        ("sector", screen.sector_ok(cfg)),
+        ("industry", screen.industry_ok(cfg)),
+        ("trend", screen.trend_ok(cfg)),
     ]
+    out = None
+    for name, ok in rules:
+        failed = ~F.coalesce(ok, F.lit(False))
+        out = F.when(failed, F.lit(name)) if out is None else out.when(failed, F.lit(name))
+    return out
+
+
+def scan_dropouts(stages: ScanStages, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """For every ticker with bars, the first stage it fails, ``below_threshold``, or ``selected``."""
+    marked = stages.snapshot.join(
+        stages.securities.withColumn("_listed", F.lit(True)), "ticker", "left")
+    staged = with_thresholds(marked, stages.thresholds).select(
+        "ticker",
+        F.when(F.col("_listed").isNull(), F.lit("no_security"))
+        .otherwise(F.coalesce(_first_failure(cfg),
+                              F.when(any_horizon(), F.lit("selected")).otherwise(F.lit("below_threshold"))))
+        .alias("stage"),
+    )
+    return staged
+
+
+def scan_funnel(dropouts: DataFrame) -> DataFrame:
+    """Tickers left after each stage, as one row, counted from each ticker's dropout stage."""
+    s = F.col("stage")
+
+    def past(*stages: str) -> Column:
+        return F.count_if(~s.isin(*stages))
+
+    early = ["no_security"]
+    base = early + ["volume", "adr", "price"]
+    excl = base + ["sector", "industry"]
+    trend = excl + ["trend"]
+    return dropouts.agg(
+        F.count(F.lit(1)).alias("tickers_with_bars"),
+        past(*early).alias("joined"),
+        past(*base).alias("passed_base"),
+        past(*excl).alias("after_exclusions"),
+        past(*trend).alias("after_trend"),
+        F.count_if(s == "selected").alias("selected"),
+    )
+
+
+# ---------------------------------------------------------------------------------------------
+# Parameter grid
+
+GRID_ADR = (5.0, 7.0, 9.0)
+
+
+def grid_settings(base: ScanConfig = ScanConfig()) -> list[tuple[str, float, bool, bool]]:
+    """(label, minimum ADR, moving-average rule, industry exclusion) for the twelve settings."""
+    out = []
+    for adr in GRID_ADR:
+        for ma in (True, False):
+            for bio in (True, False):
+                label = f"adr{int(adr)}_ma{'on' if ma else 'off'}_bio{'on' if bio else 'off'}"
+                out.append((label, adr, ma, bio))
+    return out
+
+
+def scan_parameter_grid(stages: ScanStages, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen under each grid setting, thresholds recomputed over each setting's candidates;
+    one row per (config, selected ticker). The snapshot is read once and fanned out to the
+    settings inside each task."""
+    settings = F.array(*[
+        F.struct(F.lit(label).alias("config"), F.lit(adr).alias("_min_adr"),
+                 F.lit(ma).alias("_ma"), F.lit(bio).alias("_bio"))
+        for label, adr, ma, bio in grid_settings(cfg)
+    ])
+    fanned = stages.joined.select("*", F.explode(settings).alias("_s")).select("*", "_s.*").drop("_s")
+    base = (F.coalesce(screen.volume_ok(cfg), F.lit(False))
+            & F.coalesce(F.col("adr_percent") >= F.col("_min_adr"), F.lit(False))
+            & F.coalesce(screen.price_ok(cfg), F.lit(False)))
+    trend = F.when(F.col("_ma"), screen.trend_ok(ScanConfig(use_ma_filter=True))).otherwise(F.lit(True))
+    industry = F.when(F.col("_bio"), screen.industry_ok(cfg)).otherwise(F.lit(True))
+    candidates = fanned.where(base & screen.sector_ok(cfg) & industry & trend)
+    thresholds = gain_thresholds(candidates, cfg, ["config"])
+    selected = select_leaders(candidates, thresholds, ["config"])
+    return rank_results(selected, ["config"]).select("config", "ticker", "rank", "gain_1m")
+
+
+# ---------------------------------------------------------------------------------------------
+# Backtest
+
+def running_snapshot(panel: DataFrame) -> DataFrame:
+    """At every bar, the snapshot the screen would take with that bar as the latest: each
+    column's last non-null value so far. ``_next`` is the ticker's next bar date."""
+    w = Window.partitionBy("ticker").orderBy("date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return panel.select(
+        "ticker", "date",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in SNAPSHOT_COLUMNS],
+        F.lead("date").over(w).alias("_next"),
+    )
 
 
-def group_label(cols: Sequence[str]) -> list[str]:
-    return list(cols)
+def scan_history(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The screen replayed as of every stored trading date, using only bars up to that date.
+
+    Indicators only look back, so one panel serves every date. A ticker's snapshot as of day d is
+    its running snapshot at its last bar on or before d; each bar covers the scan dates up to its
+    next bar, found by an equi-join of the covered calendar days with the distinct bar dates."""
+    panel = indicator_panel(bars, cfg)
+    snaps = running_snapshot(panel)
+    dates = bars.select(F.col("date").alias("scan_date")).distinct()
+    last_day = bars.agg(F.max("date")).first()[0]
+    if last_day is None:
+        return _empty_history(bars)
+    covered = snaps.select(
+        "*",
+        F.explode(F.sequence(
+            F.col("date"),
+            F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last_day)),
+        )).alias("scan_date"),
+    ).drop("_next")
+    per_day = covered.join(dates, "scan_date", "inner").withColumnRenamed("date", "_bar_date")
+    joined = per_day.join(securities.select(*SECURITY_FIELDS), "ticker", "inner")
+    # The snapshot's date is the latest bar date up to the scan date.
+    joined = joined.withColumn("date", F.col("_bar_date")).drop("_bar_date")
+    candidates = pin(screen_candidates(joined, cfg).select("scan_date", *CANDIDATE_COLUMNS))
+    thresholds = gain_thresholds(candidates, cfg, ["scan_date"])
+    selected = select_leaders(candidates, thresholds, ["scan_date"])
+    return rank_results(selected, ["scan_date"]).select(
+        "scan_date", "rank", "ticker", "date", "close", "adr_percent", "avg_dollar_volume", *GAIN_COLUMNS)
+
+
+def _empty_history(bars: DataFrame) -> DataFrame:
+    return bars.where(F.lit(False)).select(
+        F.col("date").alias("scan_date"), F.lit(0).cast("int").alias("rank"), "ticker", "date",
+        *[F.lit(None).cast("double").alias(c) for c in
+          ("close", "adr_percent", "avg_dollar_volume", *GAIN_COLUMNS)])
+
+
+__all__ = [
+    "RESULT_COLUMNS", "THRESHOLD_COLUMNS", "ScanStages", "approx_momentum_scan", "export_watchlist",
+    "horizon_leaders", "momentum_scan", "run_stages", "scan_dropouts", "scan_funnel", "scan_history",
+    "scan_parameter_grid", "selection", "snapshot_of",
+]
