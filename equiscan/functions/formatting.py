@@ -19,4 +19,6 @@ def currency(c: Column | str, decimals: int, missing: str = "N/A") -> Column:
 def percent(c: Column | str, missing: str = "N/A") -> Column:
     """``7.25%``, two decimals and no grouping."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.concat(F.format_number(c, "0.00"), F.lit("%")), F.lit(missing))
+    # SQL format_number also takes a DecimalFormat pattern; this one has no grouping.
+    fixed = F.call_function("format_number", c, F.lit("0.00"))
+    return F.coalesce(F.concat(fixed, F.lit("%")), F.lit(missing))
