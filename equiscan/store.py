@@ -75,14 +75,15 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{root}/base"] + [f"{root}/{b}" for b in batches if _committed(spark, f"{root}/{b}")]
 
 
-def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read(spark: SparkSession, path: str, schema: StructType | None = None,
+         fmt: str = "parquet") -> DataFrame:
     """The current rows of a table (versioned or plain)."""
     folders = committed_folders(spark, path) or [path]
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*folders)
+    return reader.format(fmt).load(folders)
 
 
-def replace(df: DataFrame, path: str) -> int:
+def replace(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Writes ``df`` as a new version of the table and returns its number.
 
     ``df`` may read the table's current version: that version is left untouched, so the new one
@@ -91,7 +92,7 @@ def replace(df: DataFrame, path: str) -> int:
     spark = df.sparkSession
     taken = _versions(spark, path)
     v = (max(taken) if taken else 0) + 1
-    df.write.mode("errorifexists").parquet(f"{path}/v{v:06d}/base")
+    df.write.mode("errorifexists").format(fmt).save(f"{path}/v{v:06d}/base")
     return v
 
 
@@ -118,6 +119,16 @@ def append(df: DataFrame, path: str, batch_id: str | None = None) -> str:
     return folder
 
 
+def has_batch(spark: SparkSession, path: str, batch_id: str) -> bool:
+    """Whether the current version already holds a committed batch with this id."""
+    v = current_version(spark, path)
+    if v is None:
+        return False
+    root = f"{path}/v{v:06d}"
+    return any(n.startswith(f"batch-{batch_id}.") and _committed(spark, f"{root}/{n}")
+               for n in _children(spark, root))
+
+
 def create(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Creates an empty versioned table unless the path already holds one. Returns True when it
     created it."""
