@@ -41,8 +41,14 @@ INDICATOR_COLUMNS = [
     "gain_6m",
 ]
 
-_ORDER = Window.partitionBy("ticker").orderBy("date")
-_RUNNING = _ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _order():
+    return Window.partitionBy("ticker").orderBy("date")
+
+
+def _running():
+    return _order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def dollar_volume() -> Column:
@@ -54,7 +60,7 @@ def range_factor() -> Column:
 
 
 def _lagged(c: str, n: int) -> Column:
-    return F.coalesce(F.lag(c, n).over(_ORDER), F.lit(0))
+    return F.coalesce(F.lag(c, n).over(_order()), F.lit(0))
 
 
 def _mean_columns(src: Column, n: int, tag: str) -> tuple[dict[str, Column], Column]:
@@ -62,8 +68,8 @@ def _mean_columns(src: Column, n: int, tag: str) -> tuple[dict[str, Column], Col
     if n <= SLIDING_LIMIT:
         return {}, rolling_full(F.avg, src, n)
     s, c = f"_s_{tag}", f"_c_{tag}"
-    first = {s: F.sum(F.coalesce(src, F.lit(0.0))).over(_RUNNING), c: F.count(src).over(_RUNNING)}
-    full = (F.row_number().over(_ORDER) >= n) & ((F.col(c) - _lagged(c, n)) == n)
+    first = {s: F.sum(F.coalesce(src, F.lit(0.0))).over(_running()), c: F.count(src).over(_running())}
+    full = (F.row_number().over(_order()) >= n) & ((F.col(c) - _lagged(c, n)) == n)
     mean = F.when(full, (F.col(s) - _lagged(s, n)) / F.lit(float(n)))
     return first, mean
 
@@ -86,21 +92,21 @@ def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFram
         name = f"_min_{n}"
         shorter = [b for b in raw if b <= n]
         if not shorter:
-            levels[0][name] = F.min("low").over(_ORDER.rowsBetween(-(n - 1), 0))
+            levels[0][name] = F.min("low").over(_order().rowsBetween(-(n - 1), 0))
             depth[n] = 0
         else:
             b = max(shorter)
-            lags = [F.col(raw[b])] + [F.lag(raw[b], j * b).over(_ORDER) for j in range(1, n // b)]
+            lags = [F.col(raw[b])] + [F.lag(raw[b], j * b).over(_order()) for j in range(1, n // b)]
             if n % b:
-                lags.append(F.lag(raw[b], n - b).over(_ORDER))
+                lags.append(F.lag(raw[b], n - b).over(_order()))
             d = depth[b] + 1
             while len(levels) <= d:
                 levels.append({})
             levels[d][name] = F.least(*lags)
             depth[n] = d
         raw[n] = name
-    levels[0]["_c_low"] = F.count("low").over(_RUNNING)
-    levels[0]["_rn"] = F.row_number().over(_ORDER)
+    levels[0]["_c_low"] = F.count("low").over(_running())
+    levels[0]["_rn"] = F.row_number().over(_order())
 
     first = {**ma_first, **dv_first, **levels[0]}
     out = base.withColumns(first)
