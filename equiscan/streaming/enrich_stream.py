@@ -23,10 +23,13 @@ def enrich_batch(securities: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def start_enrich_stream(spark: SparkSession, store_dir: str, landing_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the stream from the landing folder of profile Parquet files into the dimension at
     ``store_dir``. Applying a batch twice gives the same table, so a replayed batch is safe."""
-    source = spark.readStream.schema(PROFILE_PAYLOADS).parquet(landing_dir)
+    reader = spark.readStream.schema(PROFILE_PAYLOADS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.parquet(landing_dir)
     path = table_path(store_dir, "securities")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

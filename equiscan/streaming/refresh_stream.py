@@ -46,10 +46,13 @@ def stream_refresh_rows(bars: DataFrame, securities: DataFrame, vendor: DataFram
 
 
 def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the stream from the landing folder of vendor Parquet files into the bar store at
     ``store_dir``. With ``available_now`` it processes what has landed and stops."""
-    source = spark.readStream.schema(VENDOR_BARS).parquet(landing_dir)
+    reader = spark.readStream.schema(VENDOR_BARS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.parquet(landing_dir)
     bars_path = table_path(store_dir, "daily_bars")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
