@@ -38,15 +38,26 @@ class QuantileSpec:
     p: float
 
 
+def _as_literals(one_row: DataFrame) -> dict[str, Column]:
+    """Computes a one-row frame once and returns its values as typed literal columns."""
+    row = one_row.first()
+    values = row.asDict() if row is not None else {c: None for c in one_row.columns}
+    types = dict(one_row.dtypes)
+    return {c: F.lit(values[c]).cast(types[c]) for c in one_row.columns}
+
+
+def _settle(one_row: DataFrame) -> DataFrame:
+    """A one-row frame replaced by its computed values, so later readers do not rerun it."""
+    return one_row.sparkSession.range(1).select(
+        *[v.alias(c) for c, v in _as_literals(one_row).items()])
+
+
 def _attach(df: DataFrame, per_group: DataFrame, group_cols: list[str]) -> DataFrame:
     """Adds the per-group columns to every row of ``df``. Without groups, ``per_group`` is a
     single row whose values become literals."""
     if group_cols:
         return df.join(per_group, group_cols, "inner")
-    row = per_group.first()
-    values = row.asDict() if row is not None else {c: None for c in per_group.columns}
-    types = dict(per_group.dtypes)
-    return df.withColumns({c: F.lit(values[c]).cast(types[c]) for c in per_group.columns})
+    return df.withColumns(_as_literals(per_group))
 
 
 def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
@@ -75,6 +86,8 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
             f"_lo_{s.name}": F.col(f"_b_{s.name}")[0],
             f"_hi_{s.name}": F.col(f"_b_{s.name}")[1],
         }).drop(f"_b_{s.name}")
+    if not g:
+        stats = _settle(stats)
 
     # Pass 2: prove the brackets.
     probe = _attach(df.select(*g, *[values[s.name].alias(f"_v_{s.name}") for s in specs]), stats, g)
@@ -100,6 +113,8 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
         })
     bounds = bounds.select(*g, *[F.col(f"_{x}_{s.name}") for s in specs
                                  for x in ("m", "h", "k", "lo", "hi", "off")])
+    if not g:
+        bounds = _settle(bounds)
 
     # Pass 3: number the values inside the brackets.
     probe = _attach(df.select(*g, *[values[s.name].alias(f"_v_{s.name}") for s in specs]), bounds, g)
@@ -143,8 +158,9 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
     out_cols = [c for s in specs for c in (F.col(s.name), F.col(f"_m_{s.name}").alias(f"{s.name}_n"))]
     if g:
         return stats.select(*g, *[f"_m_{s.name}" for s in specs]).join(wide, g, "left").select(*g, *out_cols)
+    # Without groups the answer is one row of literals, so readers of it start no job.
     base = stats.select(*[f"_m_{s.name}" for s in specs])
-    return _attach(base, wide, []).select(*out_cols)
+    return _settle(_attach(base, wide, []).select(*out_cols))
 
 
 def approx_quantiles(df: DataFrame, specs: Sequence[QuantileSpec], group_cols: Sequence[str] = (),
