@@ -8,12 +8,14 @@ Cost. Spark evaluates a sliding frame by re-aggregating the whole frame for ever
 linear-time pieces:
 
 * a long mean is a difference of running sums (running frames are incremental) divided by ``n``;
-* a long minimum is the minimum of a few lagged minimums of a shorter window (minimums may
-  overlap), e.g. 63 bars from three 21-bar blocks and 126 from two 63-bar blocks;
+* a long minimum is the minimum of a few lagged minimums of the shortest window (minimums may
+  overlap), e.g. 63 bars from three 21-bar blocks and 126 from six; a window that would need more
+  than ``MAX_BLOCKS`` blocks is built from the largest shorter window instead;
 * "all ``n`` inputs present" is a difference of running counts, exact in integers.
 
-All pieces share one partitioning and order, so the plan still has a single shuffle by ticker and
-a single sort; each stacked Window operator streams over the sorted rows.
+All pieces share one partitioning and order, so the plan has a single shuffle by ticker and a
+single sort. Every lag reads a column of the first level, so the default settings need two
+stacked Window operators, each streaming over the sorted rows.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ RANGE_EPSILON = 1e-9
 # Frames up to this many bars slide; longer means use running sums.
 SLIDING_LIMIT = 32
 
+# A long minimum takes at most this many lagged blocks of a shorter one.
+MAX_BLOCKS = 8
+
 INDICATOR_COLUMNS = [
     "ma200",
     "dollar_volume",
@@ -83,7 +88,7 @@ def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFram
     ma_first, ma = _mean_columns(F.col("close"), cfg.ma_window, "ma")
     dv_first, adv = _mean_columns(dollar_volume(), cfg.dollar_volume_window, "dv")
 
-    # Minimums of the low over each gain window, each built from the largest shorter one.
+    # Minimums of the low over each gain window, each built from blocks of a shorter one.
     windows = sorted({cfg.gain_window_1m, cfg.gain_window_3m, cfg.gain_window_6m})
     levels: list[dict[str, Column]] = [{}]
     raw: dict[int, str] = {}
@@ -95,7 +100,9 @@ def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFram
             levels[0][name] = F.min("low").over(_order().rowsBetween(-(n - 1), 0))
             depth[n] = 0
         else:
-            b = max(shorter)
+            # Blocks of the shortest window keep every lag on the level above the first; a
+            # window needing too many of them stacks on the largest shorter one.
+            b = min(shorter) if -(-n // min(shorter)) <= MAX_BLOCKS else max(shorter)
             lags = [F.col(raw[b])] + [F.lag(raw[b], j * b).over(_order()) for j in range(1, n // b)]
             if n % b:
                 lags.append(F.lag(raw[b], n - b).over(_order()))
@@ -110,12 +117,15 @@ def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFram
 
     first = {**ma_first, **dv_first, **levels[0]}
     out = base.withColumns(first)
-    for lvl in levels[1:]:
+    for lvl in levels[1:-1]:
         out = out.withColumns(lvl)
+    # The top level is written inside the final projection, so its lags share one Window
+    # operator with the lags of the running sums and counts.
+    inline = levels[-1] if len(levels) > 1 else {}
 
     def gain(n: int) -> Column:
         full = (F.col("_rn") >= n) & ((F.col("_c_low") - _lagged("_c_low", n)) == n)
-        low_n = F.when(full, F.col(raw[n]))
+        low_n = F.when(full, inline.get(raw[n], F.col(raw[n])))
         return (F.try_divide(F.col("close"), low_n) - F.lit(1.0)) * F.lit(100.0)
 
     adr = (rolling_full(F.sum, range_factor(), cfg.adr_window) / F.lit(float(cfg.adr_window))

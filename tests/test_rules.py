@@ -105,6 +105,27 @@ def test_long_minimum_built_from_blocks(spark):
                 assert close_to(r[c], (60.0 / min(window) - 1) * 100, 1e-12)
 
 
+
+@pytest.mark.parametrize("windows", [(3, 7, 11), (2, 5, 40), (4, 4, 9)])
+def test_long_minimum_any_windows(spark, windows):
+    # Made-up lows with gaps and a zero, on two tickers; the second is shorter than every window
+    # but the first.
+    lows = [20.0 + ((i * 13) % 17) for i in range(90)]
+    lows[10], lows[45], lows[60] = None, 0.0, 2.0
+    rows = [("A", day(i), 1.0, 100.0, lo, 30.0, 1) for i, lo in enumerate(lows)]
+    rows += [("B", day(i), 1.0, 100.0, 5.0 + i, 30.0, 1) for i in range(5)]
+    cfg = ScanConfig(gain_window_1m=windows[0], gain_window_3m=windows[1], gain_window_6m=windows[2])
+    panel = indicator_panel(bars_of(spark, rows), cfg)
+    for ticker, series in [("A", lows), ("B", [5.0 + i for i in range(5)])]:
+        got = panel.where(F.col("ticker") == ticker).orderBy("date").collect()
+        for n, c in zip(windows, ["gain_1m", "gain_3m", "gain_6m"]):
+            for i, r in enumerate(got):
+                window = series[max(0, i - n + 1):i + 1]
+                if i < n - 1 or any(v is None for v in window) or min(window) == 0.0:
+                    assert r[c] is None, (ticker, n, i)
+                else:
+                    assert close_to(r[c], (30.0 / min(window) - 1) * 100, 1e-12), (ticker, n, i)
+
 def test_snapshot_takes_last_non_null_and_latest_row_takes_last(spark):
     rows = [("A", day(0), 1.0, 1.0, 1.0, 10.0, 1), ("A", day(1), 1.0, 1.0, 1.0, None, 1)]
     panel = indicator_panel(bars_of(spark, rows))
