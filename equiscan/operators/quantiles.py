@@ -13,7 +13,9 @@ takes three distributed passes instead:
    (an unproven side is widened to the end of the range, so the answer stays exact);
 3. group the few values inside the bracket by value and number them with a running count.
 
-Only the bracket, a small slice of each group, is ever ordered in one task.
+Only the bracket, a small slice of each group, is ever ordered in one task. Without groups, a
+bracket whose proven size is at most ``GATHER_LIMIT`` values is sorted as one array in a single
+aggregate instead of being numbered with shuffles; larger brackets take the numbering.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from equiscan.functions import nan_to_null
 
 ACCURACY = 10_000
 
+# Largest proven bracket (values over all specs) that is sorted as one array.
+GATHER_LIMIT = 250_000
+
 
 @dataclass(frozen=True)
 class QuantileSpec:
@@ -38,18 +43,23 @@ class QuantileSpec:
     p: float
 
 
-def _as_literals(one_row: DataFrame) -> dict[str, Column]:
-    """Computes a one-row frame once and returns its values as typed literal columns."""
+def _values(one_row: DataFrame) -> dict:
+    """Computes a one-row frame once and returns its values by column."""
     row = one_row.first()
-    values = row.asDict() if row is not None else {c: None for c in one_row.columns}
+    return row.asDict() if row is not None else {c: None for c in one_row.columns}
+
+
+def _as_literals(one_row: DataFrame, values: dict | None = None) -> dict[str, Column]:
+    """The values of a one-row frame as typed literal columns."""
+    values = _values(one_row) if values is None else values
     types = dict(one_row.dtypes)
     return {c: F.lit(values[c]).cast(types[c]) for c in one_row.columns}
 
 
-def _settle(one_row: DataFrame) -> DataFrame:
+def _settle(one_row: DataFrame, values: dict | None = None) -> DataFrame:
     """A one-row frame replaced by its computed values, so later readers do not rerun it."""
     return one_row.sparkSession.range(1).select(
-        *[v.alias(c) for c, v in _as_literals(one_row).items()])
+        *[v.alias(c) for c, v in _as_literals(one_row, values).items()])
 
 
 def _attach(df: DataFrame, per_group: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -110,11 +120,14 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
             f"_lo_{n}": F.when(lo_ok, F.col(f"_lo_{n}")),
             f"_hi_{n}": F.when(hi_ok, F.col(f"_hi_{n}")),
             f"_off_{n}": F.when(lo_ok, below).otherwise(F.lit(0)),
+            f"_size_{n}": F.when(hi_ok, upto).otherwise(m) - F.when(lo_ok, below).otherwise(F.lit(0)),
         })
     bounds = bounds.select(*g, *[F.col(f"_{x}_{s.name}") for s in specs
-                                 for x in ("m", "h", "k", "lo", "hi", "off")])
+                                 for x in ("m", "h", "k", "lo", "hi", "off", "size")])
+    known = None
     if not g:
-        bounds = _settle(bounds)
+        known = _values(bounds)
+        bounds = _settle(bounds, known)
 
     # Pass 3: number the values inside the brackets.
     probe = _attach(df.select(*g, *[values[s.name].alias(f"_v_{s.name}") for s in specs]), bounds, g)
@@ -124,6 +137,8 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
         v, lo, hi = F.col(f"_v_{n}"), F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
         inside = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
         cells.append(F.when(inside, F.struct(F.lit(n).alias("_q"), v.alias("_v"))))
+    if known is not None and sum(known[f"_size_{s.name}"] for s in specs) <= GATHER_LIMIT:
+        return _sorted_brackets(probe, specs, known)
     bracket = (
         probe.select(*g, F.explode(F.array(*cells)).alias("_c"))
         .where(F.col("_c").isNotNull())
@@ -163,6 +178,31 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
     return _settle(_attach(base, wide, []).select(*out_cols))
 
 
+def _sorted_brackets(probe: DataFrame, specs: Sequence[QuantileSpec], known: dict) -> DataFrame:
+    """Pass 3 without groups: each bracket, proven to hold at most ``GATHER_LIMIT`` values, is
+    collected and sorted as one array, and the order statistics are read by position."""
+    arrays = []
+    for s in specs:
+        n = s.name
+        v, lo, hi = F.col(f"_v_{n}"), F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
+        inside = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+        arrays.append(F.array_sort(F.collect_list(F.when(inside, v))).alias(f"_a_{n}"))
+    out = []
+    row = probe.agg(*arrays)
+    for s in specs:
+        n = s.name
+        m, h, k, off = (known[f"_{x}_{n}"] for x in ("m", "h", "k", "off"))
+        if not m:
+            t = F.lit(None)
+        else:
+            a = F.col(f"_a_{n}")
+            x0 = F.element_at(a, F.lit(k - off + 1))
+            x1 = F.element_at(a, F.lit(min(k + 1, m - 1) - off + 1))
+            t = x0 + F.lit(h - k) * (x1 - x0)
+        out += [t.cast("double").alias(n), F.lit(m).cast("bigint").alias(f"{n}_n")]
+    return _settle(row.select(*out))
+
+
 def approx_quantiles(df: DataFrame, specs: Sequence[QuantileSpec], group_cols: Sequence[str] = (),
                      accuracy: int = 1_000) -> DataFrame:
     """Quantiles from ``percentile_approx``, whose rank error is at most ``m / accuracy``: the

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from equiscan.operators import quantiles
 from equiscan.operators.quantiles import QuantileSpec, approx_quantiles, exact_quantiles
 from equiscan.operators.ranking import number_rows
 
@@ -53,6 +54,26 @@ def test_ungrouped_exact_quantile_with_a_hot_value(spark):
         assert math.isclose(got.q, float(np.quantile(vals, p)), rel_tol=1e-12)
 
 
+@pytest.mark.parametrize("gather_limit", [quantiles.GATHER_LIMIT, 0])
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 1500])
+def test_ungrouped_exact_quantiles_both_bracket_paths(spark, monkeypatch, gather_limit, n):
+    # Sorted as one array under the limit, numbered with shuffles above it: same answers.
+    monkeypatch.setattr(quantiles, "GATHER_LIMIT", gather_limit)
+    rnd = random.Random(n)
+    rows = [(rnd.choice([None, float("nan"), 2.5, rnd.uniform(-9, 9)]), rnd.uniform(0, 1)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    specs = [QuantileSpec("qa", "a", 0.6), QuantileSpec("qb", "b", 0.5), QuantileSpec("qc", "b", 1.0)]
+    got = exact_quantiles(df, specs, accuracy=30).collect()
+    assert len(got) == 1
+    for name, col, p in [("qa", 0, 0.6), ("qb", 1, 0.5), ("qc", 1, 1.0)]:
+        want = interpolated([r[col] for r in rows], p)
+        if want is None:
+            assert got[0][name] is None
+        else:
+            assert math.isclose(got[0][name], want, rel_tol=1e-12, abs_tol=1e-12)
+    assert got[0].qa_n == sum(1 for r in rows if r[0] is not None and not math.isnan(r[0]))
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     rnd = random.Random(3)
     vals = [rnd.gauss(0, 1) for _ in range(20_000)]
