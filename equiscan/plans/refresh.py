@@ -107,7 +107,10 @@ def check_append_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Keys of a batch that conflict with the store (``stored``) or repeat within the batch
     (``repeated``), with the number of batch rows holding the key."""
     keys = batch.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("copies"))
-    held = stored.select("ticker", "date").distinct().withColumn("_stored", F.lit(True))
+    # Only stored keys the batch also holds are kept (a semi-join filters the store as it is
+    # scanned), so the store is never deduplicated as a whole.
+    held = (stored.select("ticker", "date").join(keys.select("ticker", "date"), ["ticker", "date"], "left_semi")
+            .distinct().withColumn("_stored", F.lit(True)))
     t = keys.join(held, ["ticker", "date"], "left")
     reason = F.when(F.col("_stored"), F.lit("stored")).when(F.col("copies") > 1, F.lit("repeated"))
     return t.select("ticker", "date", reason.alias("reason"), "copies").where(F.col("reason").isNotNull())

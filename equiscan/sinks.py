@@ -22,14 +22,19 @@ def stored_form(bars: DataFrame) -> DataFrame:
     return bars.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"), *BAR_COLUMNS[2:])
 
 
-def append_bars(new: DataFrame, stored: DataFrame, path: str, batch_id: str | None = None) -> int:
+def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: str | None = None) -> int:
     """Appends ``new`` to the bar store at ``path`` as one committed batch and returns the row
     count. ``stored`` is the store's current content (date parsed). Empty input writes nothing;
-    a key already stored or repeated within the batch rejects the whole batch."""
+    a key already stored or repeated within the batch rejects the whole batch.
+
+    ``stored=None`` is for callers that prove every row newer than its ticker's stored bars (the
+    delivery stream, from its high-water marks): only repeats within the batch are checked."""
     batch = new.select(*BAR_COLUMNS)
     n = batch.count()
     if n == 0:
         return 0
+    if stored is None:
+        stored = batch.where(F.lit(False))
     conflicts = check_append_batch(batch, stored)
     if not conflicts.isEmpty():
         sample = [tuple(r) for r in conflicts.limit(10).collect()]

@@ -8,10 +8,18 @@ are therefore dropped, even when they restate values.
 Since a delivery's mark is the larger of the starting mark and the latest date of every earlier
 delivery, one window over the deliveries (one row per delivery, not per bar) computes all marks
 of a micro-batch at once.
+
+The starting marks live in a small table beside the store (``stream_marks``, one row per ticker),
+tagged with a fingerprint of the store's committed folders. A micro-batch reads them, appends,
+and writes the advanced marks, so its cost follows the batch and the ticker count, not the
+store. When the fingerprint does not match (the first batch, a replayed batch, or another writer
+changed the store) the marks are recomputed from the store once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from equiscan import sinks, store
 from equiscan.operators.freshness import last_bar_dates
 from equiscan.schemas import BAR_COLUMNS, VENDOR_BARS
+from equiscan.session import pin
 from equiscan.sources import load_bars, load_securities, table_path
 from equiscan.sources.vendor import conform_vendor_bars
 
 APPENDED_COLUMNS = [*BAR_COLUMNS, "fetched_at"]
+MARKS_TABLE = "stream_marks"
 
 
 def marked_rows(vendor: DataFrame, securities: DataFrame, last_dates: DataFrame) -> DataFrame:
@@ -45,6 +55,31 @@ def stream_refresh_rows(bars: DataFrame, securities: DataFrame, vendor: DataFram
     return marked_rows(vendor, securities, last_bar_dates(bars))
 
 
+def store_state(spark: SparkSession, bars_path: str) -> str:
+    """Fingerprint of the bar store's committed folders; every append or replacement changes it."""
+    folders = store.committed_folders(spark, bars_path) or [bars_path]
+    return hashlib.sha256("\n".join(sorted(folders)).encode()).hexdigest()[:16]
+
+
+def high_water_marks(spark: SparkSession, store_dir: str) -> tuple[DataFrame, bool]:
+    """(each ticker's last stored date, whether it came from a marks table that matches the store
+    as it stands). Without a matching table the marks are computed from the whole store."""
+    marks_path = table_path(store_dir, MARKS_TABLE)
+    if store.is_versioned(spark, marks_path):
+        marks = store.read(spark, marks_path)
+        head = marks.select("store_state").limit(1).collect()
+        if head and head[0][0] == store_state(spark, table_path(store_dir, "daily_bars")):
+            return marks.select("ticker", "last_date"), True
+    return last_bar_dates(load_bars(spark, store_dir)), False
+
+
+def advance_marks(marks: DataFrame, appended: DataFrame) -> DataFrame:
+    """The marks after ``appended`` is stored: per ticker, the later of its mark and its newest
+    appended date."""
+    newest = appended.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    return marks.unionByName(newest).groupBy("ticker").agg(F.max("last_date").alias("last_date"))
+
+
 def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str, checkpoint: str,
                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Starts the stream from the landing folder of vendor Parquet files into the bar store at
@@ -55,14 +90,21 @@ def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str,
     source = reader.parquet(landing_dir)
     bars_path = table_path(store_dir, "daily_bars")
 
+    marks_path = table_path(store_dir, MARKS_TABLE)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream{batch_id}"
-        if store.has_batch(spark, bars_path, tag):
-            return
-        bars = load_bars(spark, store_dir)
-        secs = load_securities(spark, store_dir, ["ticker"])
-        appended = marked_rows(batch, secs, last_bar_dates(bars))
-        sinks.append_bars(appended.select(*BAR_COLUMNS), bars, bars_path, batch_id=tag)
+        marks, current = high_water_marks(spark, store_dir)
+        marks = pin(marks)
+        if not store.has_batch(spark, bars_path, tag):
+            secs = load_securities(spark, store_dir, ["ticker"])
+            appended = pin(marked_rows(batch, secs, marks).select(*BAR_COLUMNS))
+            # Every row is newer than its ticker's mark, so only repeats within the batch can
+            # conflict.
+            if sinks.append_bars(appended, None, bars_path, batch_id=tag):
+                marks, current = advance_marks(marks, appended), False
+        if not current:
+            store.replace(marks.withColumn("store_state", F.lit(store_state(spark, bars_path))), marks_path)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

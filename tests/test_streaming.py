@@ -1,6 +1,7 @@
 """The streaming refresh and enrichment end where their batch forms say, also when the landed
 files arrive over several micro-batches and when the stream is restarted."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,15 @@ from equiscan.jobs import runs
 from equiscan.schemas import BAR_COLUMNS
 from equiscan.sources import load_bars, load_securities, read_table
 from equiscan.streaming.enrich_stream import enrich_batch, start_enrich_stream
-from equiscan.streaming.refresh_stream import start_refresh_stream, stream_refresh_rows
+from equiscan import sinks
+from equiscan.operators.freshness import last_bar_dates
+from equiscan.sources import table_path
+from equiscan.streaming.refresh_stream import (
+    MARKS_TABLE,
+    high_water_marks,
+    start_refresh_stream,
+    stream_refresh_rows,
+)
 
 
 def land_in_parts(df, folder, order_col, parts):
@@ -45,6 +54,44 @@ def test_refresh_stream_matches_batch_form(spark, data_root):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_refresh_stream_keeps_marks_and_sees_other_writers(spark, data_root):
+    landed = os.path.join(data_root, "sf0.01")
+    scratch = tempfile.mkdtemp(prefix="equiscan-stream-")
+    runs.copy_landed_to_store(spark, landed, scratch)
+    vendor = read_table(spark, landed, "vendor_bars")
+    cut = vendor.select(F.percentile_approx("fetched_at", 0.5, 1000)).first()[0]
+    early, late = vendor.where(F.col("fetched_at") <= cut), vendor.where(F.col("fetched_at") > cut)
+    landing = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    secs = load_securities(spark, landed, ["ticker"])
+
+    early.coalesce(1).write.mode("append").parquet(landing)
+    start_refresh_stream(spark, scratch, landing, checkpoint).awaitTermination()
+    marks, current = high_water_marks(spark, scratch)
+    assert current
+    stored = load_bars(spark, scratch)
+    want = last_bar_dates(stored)
+    assert marks.exceptAll(want).isEmpty() and want.exceptAll(marks).isEmpty()
+
+    # Another writer appends a bar one day after some ticker's last one; the marks no longer
+    # match the store and are recomputed, so that ticker's later deliveries start after it.
+    last = want.orderBy("ticker").first()
+    extra = spark.createDataFrame(
+        [(last["ticker"], last["last_date"] + dt.timedelta(days=1), 1.0, 1.0, 1.0, 1.0, 1)],
+        "ticker string, date date, open double, high double, low double, close double, volume bigint")
+    sinks.append_bars(extra, stored, table_path(scratch, "daily_bars"))
+    assert not high_water_marks(spark, scratch)[1]
+
+    before = load_bars(spark, scratch)
+    late.coalesce(1).write.mode("append").parquet(landing)
+    start_refresh_stream(spark, scratch, landing, checkpoint).awaitTermination()
+    expected = before.unionByName(stream_refresh_rows(before, secs, late).select(*BAR_COLUMNS))
+    got = load_bars(spark, scratch)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert high_water_marks(spark, scratch)[1]
+    assert os.path.isdir(table_path(scratch, MARKS_TABLE))
+
+
 def test_enrich_stream_matches_batch(spark, data_root):
     landed = os.path.join(data_root, "sf0.01")
     scratch = tempfile.mkdtemp(prefix="equiscan-stream-")
