@@ -129,16 +129,42 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
         known = _values(bounds)
         bounds = _settle(bounds, known)
 
-    # Pass 3: number the values inside the brackets.
-    probe = _attach(df.select(*g, *[values[s.name].alias(f"_v_{s.name}") for s in specs]), bounds, g)
-    cells = []
-    for s in specs:
-        n = s.name
-        v, lo, hi = F.col(f"_v_{n}"), F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
-        inside = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-        cells.append(F.when(inside, F.struct(F.lit(n).alias("_q"), v.alias("_v"))))
-    if known is not None and sum(known[f"_size_{s.name}"] for s in specs) <= GATHER_LIMIT:
-        return _sorted_brackets(probe, specs, known)
+    # Pass 3: order the values inside the brackets.
+    vals = df.select(*g, *[values[s.name].alias(f"_v_{s.name}") for s in specs])
+    if not g:
+        probe = _attach(vals, bounds, [])
+        if sum(known[f"_size_{s.name}"] for s in specs) <= GATHER_LIMIT:
+            return _sorted_brackets(probe, specs, known)
+        wide = _numbered(probe, bounds, specs, [])
+        # Without groups the answer is one row of literals, so readers of it start no job.
+        base = stats.select(*[f"_m_{s.name}" for s in specs])
+        return _settle(_attach(base, wide, []).select(*_out_columns(specs)))
+    # Groups whose brackets fit sort them as arrays; the others number them. Both read the same
+    # bounds, whose shuffles Spark computes once and reuses.
+    fits = sum(F.col(f"_size_{s.name}") for s in specs) <= F.lit(GATHER_LIMIT)
+    small, large = bounds.where(fits), bounds.where(~fits)
+    wide = _gathered(vals.join(small, g, "inner"), small, specs, g).unionByName(
+        _numbered(vals.join(large, g, "inner"), large, specs, g))
+    return (stats.select(*g, *[f"_m_{s.name}" for s in specs]).join(wide, g, "left")
+            .select(*g, *_out_columns(specs)))
+
+
+def _out_columns(specs: Sequence[QuantileSpec]) -> list[Column]:
+    return [c for s in specs for c in (F.col(s.name), F.col(f"_m_{s.name}").alias(f"{s.name}_n"))]
+
+
+def _inside(name: str) -> Column:
+    """The value lies in its proven bracket (an unproven side is open)."""
+    v, lo, hi = F.col(f"_v_{name}"), F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+    return v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+
+
+def _numbered(probe: DataFrame, bounds: DataFrame, specs: Sequence[QuantileSpec],
+              g: list[str]) -> DataFrame:
+    """Pass 3 for any bracket size: the bracket's values are counted per distinct value and
+    numbered with a running count, and the order statistics are picked by their positions."""
+    cells = [F.when(_inside(s.name), F.struct(F.lit(s.name).alias("_q"), F.col(f"_v_{s.name}").alias("_v")))
+             for s in specs]
     bracket = (
         probe.select(*g, F.explode(F.array(*cells)).alias("_c"))
         .where(F.col("_c").isNotNull())
@@ -168,25 +194,36 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
     )
     frac = F.col("_h") - F.col("_k").cast("double")
     picked = picked.withColumn("_t", F.col("_x0") + frac * (F.col("_x1") - F.col("_x0")))
-    wide = picked.groupBy(*g).agg(*[F.max(F.when(F.col("_q") == s.name, F.col("_t"))).alias(s.name)
+    return picked.groupBy(*g).agg(*[F.max(F.when(F.col("_q") == s.name, F.col("_t"))).alias(s.name)
                                     for s in specs])
-    out_cols = [c for s in specs for c in (F.col(s.name), F.col(f"_m_{s.name}").alias(f"{s.name}_n"))]
-    if g:
-        return stats.select(*g, *[f"_m_{s.name}" for s in specs]).join(wide, g, "left").select(*g, *out_cols)
-    # Without groups the answer is one row of literals, so readers of it start no job.
-    base = stats.select(*[f"_m_{s.name}" for s in specs])
-    return _settle(_attach(base, wide, []).select(*out_cols))
+
+
+def _gathered(probe: DataFrame, bounds: DataFrame, specs: Sequence[QuantileSpec],
+              g: list[str]) -> DataFrame:
+    """Pass 3 for groups whose brackets together hold at most ``GATHER_LIMIT`` values: each
+    bracket is collected and sorted as one array, and the order statistics are read by position."""
+    arrays = probe.groupBy(*g).agg(*[
+        F.array_sort(F.collect_list(F.when(_inside(s.name), F.col(f"_v_{s.name}")))).alias(f"_a_{s.name}")
+        for s in specs])
+    t = arrays.join(bounds, g, "inner")
+    out = []
+    for s in specs:
+        n = s.name
+        a, m, h, k, off = (F.col(f"_{x}_{n}") for x in ("a", "m", "h", "k", "off"))
+        # Positions inside a bracket of at most GATHER_LIMIT values fit an INT.
+        x0 = F.try_element_at(a, F.greatest(k - off + F.lit(1), F.lit(1)).cast("int"))
+        x1 = F.try_element_at(
+            a, F.greatest(F.least(k + F.lit(1), m - F.lit(1)) - off + F.lit(1), F.lit(1)).cast("int"))
+        frac = h - k.cast("double")
+        out.append(F.when(m > F.lit(0), x0 + frac * (x1 - x0)).cast("double").alias(n))
+    return t.select(*g, *out)
 
 
 def _sorted_brackets(probe: DataFrame, specs: Sequence[QuantileSpec], known: dict) -> DataFrame:
     """Pass 3 without groups: each bracket, proven to hold at most ``GATHER_LIMIT`` values, is
     collected and sorted as one array, and the order statistics are read by position."""
-    arrays = []
-    for s in specs:
-        n = s.name
-        v, lo, hi = F.col(f"_v_{n}"), F.col(f"_lo_{n}"), F.col(f"_hi_{n}")
-        inside = v.isNotNull() & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-        arrays.append(F.array_sort(F.collect_list(F.when(inside, v))).alias(f"_a_{n}"))
+    arrays = [F.array_sort(F.collect_list(F.when(_inside(s.name), F.col(f"_v_{s.name}")))).alias(f"_a_{s.name}")
+              for s in specs]
     out = []
     row = probe.agg(*arrays)
     for s in specs:

@@ -22,8 +22,12 @@ def interpolated(values, p):
     return xs[k] + (h - k) * (hi - xs[k])
 
 
+@pytest.mark.parametrize("gather_limit", [quantiles.GATHER_LIMIT, 50, 0])
 @pytest.mark.parametrize("accuracy", [10_000, 20])
-def test_grouped_exact_quantiles_match_brute_force(spark, accuracy):
+def test_grouped_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, gather_limit):
+    # A limit of 50 sends the large groups' brackets to the numbering and the small ones to
+    # the sorted arrays within one query.
+    monkeypatch.setattr(quantiles, "GATHER_LIMIT", gather_limit)
     rnd = random.Random(7)
     rows = []
     for g in range(6):
