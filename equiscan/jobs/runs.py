@@ -22,7 +22,7 @@ from equiscan.operators.universe import build_universe, listing_candidates, list
 from equiscan.plans import maintenance
 from equiscan.plans import refresh as refresh_plan
 from equiscan.plans import scan as scan_plan
-from equiscan.schemas import STORED_BARS
+from equiscan.schemas import SECURITIES, STORED_BARS
 from equiscan.sources import load_bars, load_securities, read_table, table_path
 from equiscan.sources.lists import listed_tickers
 from equiscan.sources.profiles import parse_profiles
@@ -37,8 +37,11 @@ def securities_path(store_dir: str) -> str:
 
 
 def ensure_store(spark: SparkSession, store_dir: str) -> bool:
-    """Creates an empty bar store when absent; returns True when it created it."""
-    return store.create(spark, bars_path(store_dir), STORED_BARS)
+    """Creates the bar store and the security dimension, empty, where they are absent; returns
+    True when it created either."""
+    made_bars = store.create(spark, bars_path(store_dir), STORED_BARS)
+    made_secs = store.create(spark, securities_path(store_dir), SECURITIES)
+    return made_bars or made_secs
 
 
 def initial_load(spark: SparkSession, store_dir: str, landed_dir: str,

@@ -130,9 +130,12 @@ def has_batch(spark: SparkSession, path: str, batch_id: str) -> bool:
 
 
 def create(spark: SparkSession, path: str, schema: StructType) -> bool:
-    """Creates an empty versioned table unless the path already holds one. Returns True when it
-    created it."""
+    """Creates an empty versioned table unless the path already holds a table, versioned or plain
+    (an empty version would hide a plain table's rows). Returns True when it created it."""
     if is_versioned(spark, path):
         return False
+    # A folder with only uncommitted versions is a stopped creation and is created again.
+    if _exists(spark, path) and not _versions(spark, path):
+        return False
     replace(spark.createDataFrame([], schema), path)
     return True

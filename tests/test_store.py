@@ -26,6 +26,25 @@ def test_replace_keeps_old_version_readable(spark, scratch):
     assert os.path.isdir(os.path.join(path, "v000001", "base"))
 
 
+def test_create_leaves_a_plain_table_and_finishes_a_stopped_creation(spark, scratch):
+    plain = os.path.join(scratch, "plain.parquet")
+    row = [("A", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 5)]
+    spark.createDataFrame(row, STORED_BARS).write.parquet(plain)
+    assert not store.create(spark, plain, STORED_BARS)
+    assert store.read(spark, plain).count() == 1
+    stopped = os.path.join(scratch, "stopped.parquet")
+    os.makedirs(os.path.join(stopped, "v000001", "base"))
+    assert store.create(spark, stopped, STORED_BARS)
+    assert store.is_versioned(spark, stopped) and store.read(spark, stopped).count() == 0
+
+
+def test_ensure_store_creates_both_tables(spark, scratch):
+    assert runs.ensure_store(spark, scratch)
+    assert store.is_versioned(spark, runs.bars_path(scratch))
+    assert store.is_versioned(spark, runs.securities_path(scratch))
+    assert not runs.ensure_store(spark, scratch)
+
+
 def test_uncommitted_folders_are_ignored_and_batches_are_idempotent(spark, scratch):
     path = os.path.join(scratch, "t.parquet")
     store.create(spark, path, STORED_BARS)
