@@ -4,14 +4,12 @@ import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from equiscan.config import AuditConfig, RefreshConfig
 from equiscan.operators.indicators import indicator_panel
 from equiscan.operators.snapshot import market_snapshot
 from equiscan.plans import maintenance
-from equiscan.plans.refresh import refresh_bars
 from equiscan.schemas import BAR_COLUMNS
 from equiscan.sources import load_bars, load_securities, read_table
 
@@ -82,6 +80,9 @@ def test_indicators_and_snapshot_shuffle_once_without_python(spark, data_root, t
     bars = spark.read.parquet(path)
     plan = plan_text(market_snapshot(indicator_panel(bars)))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
+    # The running sums and counts, then every lag of them and of the 21-bar low.
+    assert plan.count("Window [") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
