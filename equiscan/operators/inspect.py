@@ -21,8 +21,9 @@ def verdict(ok: Column) -> Column:
 
 def criteria_report(latest: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """``latest`` holds each ticker's last bar with indicators and ``bar_count``; tickers without
-    a security row give no row."""
-    joined = latest.join(securities.select("ticker", "sector", "industry"), "ticker", "inner")
+    a security row, or with fewer bars than the dollar-volume window, give no row."""
+    joined = (latest.where(F.col("bar_count") >= F.lit(cfg.dollar_volume_window))
+              .join(securities.select("ticker", "sector", "industry"), "ticker", "inner"))
     if cfg.use_ma_filter:
         ma_ok = F.coalesce(screen.trend_ok(cfg), F.lit(False))
         ma_check = verdict(ma_ok)

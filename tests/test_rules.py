@@ -13,6 +13,7 @@ from equiscan.operators.audit import delete_tickers, flag_incomplete
 from equiscan.operators.enrich import apply_profiles
 from equiscan.operators.freshness import classify_freshness, last_bar_dates
 from equiscan.operators.indicators import indicator_panel
+from equiscan.operators.inspect import criteria_report
 from equiscan.operators.report import format_scan_report, watchlist
 from equiscan.operators.screen import screen_candidates
 from equiscan.operators.snapshot import latest_bars, market_snapshot
@@ -135,6 +136,19 @@ def test_snapshot_takes_last_non_null_and_latest_row_takes_last(spark):
     assert last["date"] == day(1) and last["close"] is None and last["bar_count"] == 2
 
 
+
+def test_inspector_skips_histories_shorter_than_the_volume_window(spark):
+    # Made-up tickers: A has two bars, B three, C has bars but no security row.
+    rows = [("A", day(i), 1.0, 1.0, 1.0, 5.0, 10) for i in range(2)]
+    rows += [("B", day(i), 1.0, 1.0, 1.0, 5.0, 10) for i in range(3)]
+    rows += [("C", day(i), 1.0, 1.0, 1.0, 5.0, 10) for i in range(3)]
+    secs = spark.createDataFrame([("A", "NASDAQ", "Stock", None, None), ("B", "NYSE", "Stock", None, None)], SECS)
+    cfg = ScanConfig(dollar_volume_window=3)
+    latest = latest_bars(indicator_panel(bars_of(spark, rows), cfg))
+    got = {r.ticker: r for r in criteria_report(latest, secs, cfg).collect()}
+    assert set(got) == {"B"} and got["B"].bar_count == 3 and got["B"].avg_dollar_volume == 50.0
+    assert {r.ticker for r in criteria_report(latest, secs, ScanConfig()).collect()} == {"A", "B"}
+
 def snapshot_row(spark, rows):
     schema = ("ticker string, date date, close double, ma200 double, avg_dollar_volume double, "
               "adr_percent double, gain_1m double, gain_3m double, gain_6m double, "
