@@ -23,6 +23,7 @@ from equiscan.plans import maintenance
 from equiscan.plans import refresh as refresh_plan
 from equiscan.plans import scan as scan_plan
 from equiscan.schemas import SECURITIES, STORED_BARS
+from equiscan.session import pin
 from equiscan.sources import load_bars, load_securities, read_table, table_path
 from equiscan.sources.lists import listed_tickers
 from equiscan.sources.profiles import parse_profiles
@@ -84,7 +85,7 @@ def write_dropped_rows(spark: SparkSession, store_dir: str, landed_dir: str, out
 def audit(spark: SparkSession, store_dir: str, list_path: str, cfg: AuditConfig = AuditConfig()) -> DataFrame:
     """Flags short histories and writes them as the repair list (nothing when none is flagged,
     keeping any older list). Returns the flagged tickers."""
-    flagged = refresh_plan.audit_flags(load_bars(spark, store_dir), cfg)
+    flagged = pin(refresh_plan.audit_flags(load_bars(spark, store_dir), cfg))
     sinks.write_ticker_list(flagged, list_path)
     return flagged
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from equiscan import store
 from equiscan.plans.refresh import check_append_batch
 from equiscan.schemas import BAR_COLUMNS, SECURITY_COLUMNS
+from equiscan.session import pin
 
 
 class AppendRejected(ValueError):
@@ -28,8 +29,10 @@ def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: s
     a key already stored or repeated within the batch rejects the whole batch.
 
     ``stored=None`` is for callers that prove every row newer than its ticker's stored bars (the
-    delivery stream, from its high-water marks): only repeats within the batch are checked."""
-    batch = new.select(*BAR_COLUMNS)
+    delivery stream, from its high-water marks): only repeats within the batch are checked.
+
+    The batch is pinned first, so counting, checking and writing it compute it once."""
+    batch = pin(new.select(*BAR_COLUMNS))
     n = batch.count()
     if n == 0:
         return 0
@@ -58,10 +61,12 @@ def replace_securities(securities: DataFrame, path: str) -> int | None:
 
 def write_ticker_list(tickers: DataFrame, path: str) -> int | None:
     """Writes the tickers one per line as a new version of the list at ``path``; when there are
-    none, writes nothing and keeps any older list."""
-    if tickers.isEmpty():
+    none, writes nothing and keeps any older list. The tickers are pinned first, so the test for
+    none and the write compute them once."""
+    listed = pin(tickers.select("ticker"))
+    if listed.isEmpty():
         return None
-    return store.replace(tickers.select("ticker"), path, fmt="text")
+    return store.replace(listed, path, fmt="text")
 
 
 def read_ticker_list_store(spark: SparkSession, path: str) -> DataFrame:
