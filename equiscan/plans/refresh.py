@@ -6,9 +6,10 @@ ticker and day in its window, the latest vendor delivery with an open is appende
 are strictly newer than the ticker's stored bars, so a rerun after appending yields nothing and
 stored bars are never restated.
 
-Plan shape: vendor rows are reduced to one winning bar per ticker and day first (a grouped max
-that combines map-side, so a ticker delivered in every run does not skew the shuffle); only then
-are they joined to the per-security plan, a frame the size of the security dimension.
+Plan shape: vendor rows from the plan's earliest start date on (a bound pushed to the scan) are
+reduced to one winning bar per ticker and day first (a grouped max that combines map-side, so a
+ticker delivered in every run does not skew the shuffle); only then are they joined to the
+per-security plan, a frame the size of the security dimension.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from equiscan.operators.freshness import (
     plan_fetch,
 )
 from equiscan.schemas import BAR_COLUMNS
+from equiscan.session import pin
 from equiscan.sources.vendor import conform_vendor_bars, has_open, latest_vendor_bars
 
 
@@ -43,9 +45,16 @@ class RefreshStages:
 
 def refresh_stages(bars: DataFrame, securities: DataFrame, vendor: DataFrame,
                    cfg: RefreshConfig = RefreshConfig()) -> RefreshStages:
-    freshness = classify_freshness(securities, last_bar_dates(bars), cfg.as_of)
+    """The refresh's frames. The freshness (one row per security) is pinned, and the earliest
+    start date of the plan bounds the vendor scan from below, so a daily refresh reduces only
+    the recent deliveries, not the whole landed history."""
+    freshness = pin(classify_freshness(securities, last_bar_dates(bars), cfg.as_of))
     plan = plan_fetch(freshness, cfg.as_of, cfg.backfill_days)
-    latest = latest_vendor_bars(conform_vendor_bars(vendor, cfg.as_of))
+    earliest = plan.agg(F.min("start_date")).first()[0]
+    conformed = conform_vendor_bars(vendor, cfg.as_of, since=earliest)
+    if earliest is None:
+        conformed = conformed.where(F.lit(False))
+    latest = latest_vendor_bars(conformed)
     rows = (latest.join(plan.select("ticker", "start_date"), "ticker", "inner")
             .where((F.col("date") >= F.col("start_date")) & (F.col("date") <= F.lit(cfg.as_of))))
     return RefreshStages(freshness, plan, latest, rows)

@@ -32,13 +32,16 @@ def _conformed_values() -> list:
     ]
 
 
-def conform_vendor_bars(vendor: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def conform_vendor_bars(vendor: DataFrame, as_of: dt.date | None = None,
+                        since: dt.date | None = None) -> DataFrame:
     """Vendor rows in the store's bar shape: rows without an open dropped, NaN as NULL, the date
     as the bar's calendar day, volume truncated to BIGINT, one row per request, ticker and date
     (exact copies of a landed response count once). With ``as_of``, bars after it are skipped
-    at the scan."""
+    at the scan; with ``since``, bars before it."""
     if as_of is not None:
         vendor = vendor.where(F.col("bar_time") < F.lit(as_of + dt.timedelta(days=1)))
+    if since is not None:
+        vendor = vendor.where(F.col("bar_time") >= F.lit(since))
     return (vendor.where(has_open())
             .select("request_id", "fetched_at", "ticker", F.to_date("bar_time").alias("date"),
                     *_conformed_values())

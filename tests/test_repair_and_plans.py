@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from equiscan.config import AuditConfig, RefreshConfig
+from equiscan.jobs import refresh as refresh_jobs
 from equiscan.operators.indicators import indicator_panel
 from equiscan.operators.snapshot import market_snapshot
 from equiscan.plans import maintenance
@@ -91,3 +92,11 @@ def test_ticker_filter_reaches_the_scan(spark, data_root, tmp_path):
     load_bars(spark, os.path.join(data_root, "sf0.001")).write.parquet(path)
     panel = indicator_panel(spark.read.parquet(path)).where(F.col("ticker") == "ABC")
     assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,ABC)]" in plan_text(panel)
+
+
+def test_refresh_bounds_the_vendor_scan_from_both_sides(spark, data_root):
+    plan = plan_text(refresh_jobs.refresh_bars(spark, os.path.join(data_root, "sf0.01")))
+    vendor_scans = [line for line in plan.split("\n") if "FileScan" in line and "bar_time" in line]
+    assert vendor_scans
+    for line in vendor_scans:
+        assert "LessThan(bar_time" in line and "GreaterThanOrEqual(bar_time" in line
