@@ -8,7 +8,7 @@ applies them to the stored tables. Nothing else in the library imports this pack
 * ``url_rules``      allow and block rules for URLs, looked up by their rarest word
 * ``anomaly``        keeps or drops documents by an isolation forest over text statistics
 * ``tokens``         byte-level BPE encoding and decoding with a public vocabulary
-* ``secrets``        finds credentials by patterns and by tests of randomness
+* ``credentials``    finds credentials by patterns and by tests of randomness
 * ``near_dup``       groups near-duplicate documents by b-bit MinHash
 * ``contamination``  finds benchmark passages in documents by latent semantic retrieval
 * ``language``       identifies languages with a small bidirectional recurrent network

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscan.llm import personal_data, secrets, sharding, url_rules
+from equiscan.llm import (anomaly, contamination, credentials, language, near_dup, personal_data, preference,
+                          sharding, tokens, url_rules)
 from equiscan.llm.spans import count_kind, listed
 from equiscan.sources.tables import table_path
 
@@ -55,7 +58,66 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials."""
-    found = secrets.find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
-    counts = [count_kind(F.col("fixed_secrets"), k).alias(f"n_{k}") for k in secrets.KINDS]
+    found = credentials.find_secrets(documents(spark, tables_dir).select("doc_id", "text"))
+    counts = [count_kind(F.col("fixed_secrets"), k).alias(f"n_{k}") for k in credentials.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("fixed_secrets")), 256).alias("base_sha256"),
                         listed(F.col("secret_spans")).alias("spans"))
+
+
+def _in_fold(parts: int, part: int) -> Column:
+    """Whether a document belongs to a fold, by the check sum of its id; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether rules and isolation forest keep it."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    model = anomaly.fit_anomalies(docs, spark.read.parquet(table_path(tables_dir, "labels")))
+    return anomaly.judge_documents(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "path_length")
+
+
+def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of the text they decode
+    to. ``vocabulary`` is a ``tokenizers`` file, by default the one in ``$TOKENIZER_DIR``."""
+    vocabulary = vocabulary or default_vocabulary()
+    encoded = tokens.encode_texts(documents(spark, tables_dir).select("doc_id", "text"), vocabulary)
+    decoded = tokens.decode_ids(encoded.select("doc_id", "token_ids"), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it stands for the group."""
+    return near_dup.group_near_duplicates(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark item found in it; clean documents have none."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = contamination.contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, by a network that has not seen the held-out quarter."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~_in_fold(4, 2)))
+    found = language.language_of(model, F.col("text"))
+    return docs.select("doc_id", _in_fold(4, 2).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned without the labels of the held-out third."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~_in_fold(3, 1))
+    score = preference.quality_score(preference.fit_quality(docs, labels), F.col("text"))
+    return docs.select("doc_id", _in_fold(3, 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
