@@ -28,7 +28,8 @@ from equiscan.session import pin
 
 STRIDE = 16  # words from one window to the next
 WINDOWS = (2, 4)  # lengths of windows, in strides
-COMMON = 0.01  # words in a larger share of the documents say little about a passage
+COMMON = 0.01  # words in a larger share of the documents say little about a passage,
+FEW = 10  # unless these are so few documents
 ALWAYS = 5  # but so many of an item's rarest words always count
 DIMENSIONS = 128
 CLOSE = 0.6  # cosine from which an item is a candidate
@@ -163,19 +164,18 @@ def latent_places(passages: DataFrame, words: dict[bytes, int], weights: np.ndar
     for _ in range(2):
         directions = np.linalg.qr(product(directions))[0]
     values, turned = np.linalg.eigh(directions.T @ product(directions))
-    leading = np.argsort(-values)[:dimensions]
-    # Evened out, so that the few strongest directions don't make all passages look alike.
-    return directions @ (turned[:, leading] / np.sqrt(np.maximum(values[leading], 1e-9)))
+    return directions @ turned[:, np.argsort(-values)[:dimensions]]
 
 
 def word_weights(found: np.ndarray, total: int, items: Sequence[Sequence[int]]) -> np.ndarray:
     """Inverse document frequencies, zeros for common words. An item that many documents copy makes
-    its own words frequent, so as many documents as have its rarest word don't count for them."""
+    its own words frequent, so as many documents as have its rarer words (the lower quartile, as copies
+    can be reworded) don't count for them."""
     copies = np.zeros_like(found)
     for words in items:
-        copies[words] = np.maximum(copies[words], found[words].min())
-    found = found - copies + 1
-    telling = found <= COMMON * total
+        copies[words] = np.maximum(copies[words], int(np.quantile(found[words], 0.25)))
+    found = np.maximum(found - copies, 0) + 1
+    telling = found <= max(COMMON * total, FEW)
     for words in items:
         telling[sorted(set(words), key=lambda w: (found[w], w))[:ALWAYS]] = True
     return np.where(telling, np.log((1 + total) / (1 + np.minimum(found, total))) + 1, 0.0)

@@ -11,9 +11,10 @@ functions agree between two documents about as often as their sets overlap. The
 
 Links are then confirmed on the full sets. Groups of copies can be very large, so pairs within a
 bucket are never listed. Documents with equal sets are merged first. The others are compared with
-the first document of each of their buckets, which joins a large group at once. Only documents that
-remain outside the group of that first one are compared with the rest of the bucket, so no link
-between two groups is lost.
+the first document of each of their buckets and with the document most similar to that one, which
+joins a large group at once. Only documents that remain outside the group of the first one are
+compared with the rest of the bucket, so no link between two groups is lost. For these, one bit of
+4,096 more minima sharpens the estimate, as many of them may nearly overlap enough.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ HASHES, ROWS, BITS = 256, 5, 2
 BANDS = HASHES // ROWS
 #: Four and a half standard errors of the estimate at the wanted overlap.
 MARGIN = 4.5 * (0.8125 * 0.1875 / HASHES) ** 0.5 / 0.75
+#: The same for one bit of so many minima, which tell documents apart that nearly overlap enough.
+MORE_HASHES = 4096
+FINE_MARGIN = 4.5 * (0.875 * 0.125 / MORE_HASHES) ** 0.5 / 0.5
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED = 500_000
@@ -70,22 +74,24 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingles)
 
 
-def _functions() -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(7)
-    return (rng.integers(0, 1 << 31, (HASHES, 1), np.uint32) * np.uint32(2) + np.uint32(1),
-            rng.integers(0, 1 << 32, (HASHES, 1), np.uint32))
+def _functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(count)
+    return (rng.integers(0, 1 << 31, (count, 1), np.uint32) * np.uint32(2) + np.uint32(1),
+            rng.integers(0, 1 << 32, (count, 1), np.uint32))
 
 
-_FACTORS, _SHIFTS = _functions()
+_FUNCTIONS, _MORE_FUNCTIONS = _functions(HASHES), _functions(MORE_HASHES)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray] = _FUNCTIONS) -> np.ndarray:
     """The smallest value of the set under each hash function."""
+    factors, shifts = functions
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 512):
-        hashed = values[None, at:at + 512] * _FACTORS
-        hashed += _SHIFTS
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
+    width = (1 << 17) // len(factors)
+    for at in range(0, len(values), width):
+        hashed = values[None, at:at + width] * factors
+        hashed += shifts
         np.minimum(least, hashed.min(1), out=least)
     return least
 
@@ -105,6 +111,12 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return (low << (np.arange(32, dtype=np.uint64) * np.uint64(BITS))).sum(-1, dtype=np.uint64).view(np.int64)
 
 
+def _fine_bits(texts: pd.Series) -> pd.Series:
+    """One bit of each of :data:`MORE_HASHES` minima, in 64 integers."""
+    least = (minima(shingle_set(t), _MORE_FUNCTIONS) for t in texts)
+    return pd.Series([np.packbits((x ^ (x >> np.uint32(11))) & np.uint32(1)).view(np.int64) for x in least])
+
+
 def _sign(texts: pd.Series) -> pd.DataFrame:
     sets = [shingle_set(t) for t in texts]
     least = np.array([minima(s) for s in sets], np.uint32).reshape(-1, HASHES)
@@ -131,6 +143,20 @@ def _plausible(a: str, b: str) -> Column:
             & (estimated_overlap(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= OVERLAP / 100 - MARGIN))
 
 
+def _equal_bits(a: Column, b: Column) -> Column:
+    """The share of equal bits of two fine signatures."""
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return 1 - F.aggregate(differing, F.lit(0), lambda total, n: total + n) / MORE_HASHES
+
+
+def _compared(pairs: DataFrame, other: str, marks: DataFrame) -> DataFrame:
+    """Pairs of ``id`` and ``other`` with their estimated overlap and whether they can be linked."""
+    x, y = marks.alias("x"), marks.withColumnRenamed("id", other).alias("y")
+    return pairs.join(x, "id").join(y, other).select(
+        "id", other, estimated_overlap(F.col("x.bits"), F.col("y.bits")).alias("overlap"),
+        _plausible("x", "y").alias("plausible"))
+
+
 def _overlaps(a: pd.Series, b: pd.Series) -> pd.Series:
     def test(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -191,10 +217,15 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = pin(buckets.join(shared, "bucket"))
 
     stars = members.where(F.col("id") != F.col("first")).select("id", "first").distinct()
-    near = (stars.join(marks.alias("x"), "id")
-            .join(marks.withColumnRenamed("id", "first").alias("y"), "first")
-            .where(_plausible("x", "y")).groupBy("id").agg(F.min("first").alias("first")))
-    links = _confirmed(docs, pin(near.select(F.col("id").alias("a"), F.col("first").alias("b"))), key, text)
+    starred = pin(_compared(stars, "first", marks))
+    # Edited copies can all be close to an original but not to each other. Of the documents beside a
+    # first one, the original is then the most similar to it, so everyone is compared with that too.
+    hubs = starred.groupBy("first").agg(F.max_by("id", "overlap").alias("hub"))
+    beside_hubs = starred.join(hubs, "first").where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
+    near = starred.where("plausible").groupBy("id").agg(F.min("first").alias("b"))
+    nearest = _compared(beside_hubs, "hub", marks).where("plausible").groupBy("id").agg(
+        F.max_by("hub", "overlap").alias("b"))
+    links = _confirmed(docs, pin(near.union(nearest).distinct().withColumnRenamed("id", "a")), key, text)
     grouped = smallest_reachable(links)
 
     root = F.coalesce("root", "id")
@@ -204,9 +235,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
               .withColumn("outside", F.col("group") != F.coalesce("of_first", "first")))
     outside = pin(placed.where("outside").select("bucket", "id", "group"))
     beside = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id", "group")
-    x, y = (rows.join(marks, "id").alias(name) for rows, name in ((outside, "x"), (beside, "y")))
+    involved = beside.select("id").distinct()
+    fine = F.pandas_udf(_fine_bits, "array<long>")
+    finer = pin(_among(docs.select(key, text), involved, key).select(F.col(key).alias("id"), fine(text).alias("fine"))
+                .join(involved, "id", "left_semi").dropDuplicates(["id"]).join(marks, "id"))
+    x, y = (rows.join(finer, "id").alias(name) for rows, name in ((outside, "x"), (beside, "y")))
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group"))
-                   & _plausible("x", "y"))
+                   & _plausible("x", "y")
+                   & (_equal_bits(F.col("x.fine"), F.col("y.fine")) >= (1 + OVERLAP / 100 - FINE_MARGIN) / 2))
             .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
     more = _confirmed(docs, pin(rest), key, text)
     ties = grouped.select(F.col("node").alias("a"), F.col("root").alias("b"))
@@ -214,6 +250,6 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     copies = sets.select("same", F.col("id").alias("first")).join(final, "first", "left")
     found = signed.drop("bits", "keys").join(copies, "same", "left")
-    component = F.coalesce("root", "first", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("root", "first", "id"))
     return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
