@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.config import AuditConfig, RefreshConfig
-from equiscan.operators.freshness import classify_freshness, last_bar_dates, plan_fetch
+from equiscan.operators.freshness import classify_freshness, last_bar_dates, newer_than_stored, plan_fetch
 from equiscan.plans import maintenance
 from equiscan.plans import refresh as plan
 from equiscan.schemas import BAR_COLUMNS
@@ -38,7 +38,7 @@ def conform_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_vendor_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current bar per ticker and day: the latest delivery with an open."""
-    return _latest(_conform(_vendor(spark, tables_dir)))
+    return _latest(_conform(_vendor(spark, tables_dir), distinct=False))
 
 
 def vendor_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +49,8 @@ def vendor_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def newer_vendor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest vendor bars strictly after each ticker's last stored date (all, for a ticker
     without stored bars)."""
-    latest = _latest(_conform(_vendor(spark, tables_dir)))
-    last = last_bar_dates(load_bars(spark, tables_dir))
-    cond = (latest["ticker"] == last["ticker"]) & (latest["date"] <= last["last_date"])
-    return latest.join(last, cond, "left_anti").select(*BAR_COLUMNS)
+    latest = _latest(_conform(_vendor(spark, tables_dir), distinct=False), deliveries=False)
+    return newer_than_stored(latest, last_bar_dates(load_bars(spark, tables_dir))).select(*BAR_COLUMNS)
 
 
 def check_append_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

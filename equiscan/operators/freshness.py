@@ -45,3 +45,9 @@ def plan_fetch(freshness: DataFrame, as_of: dt.date, backfill_days: int) -> Data
         F.date_add(F.col("last_date"), 1))
     return freshness.where(F.col("status") != CURRENT).select(
         "ticker", "status", "last_date", start.alias("start_date"))
+
+
+def newer_than_stored(rows: DataFrame, last_dates: DataFrame) -> DataFrame:
+    """The rows dated after their ticker's last stored date; all rows of a ticker without one."""
+    stored = (rows["ticker"] == last_dates["ticker"]) & (rows["date"] <= last_dates["last_date"])
+    return rows.join(last_dates, stored, "left_anti")

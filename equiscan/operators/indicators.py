@@ -30,8 +30,8 @@ from equiscan.schemas import BAR_COLUMNS
 # Added to the low before dividing, so a zero low gives a huge factor rather than an error.
 RANGE_EPSILON = 1e-9
 
-# Frames up to this many bars slide; longer means use running sums.
-SLIDING_LIMIT = 32
+# Means add up sums over blocks of this many bars.
+MEAN_BLOCK = 25
 
 # A long minimum takes at most this many lagged blocks of a shorter one.
 MAX_BLOCKS = 8
@@ -69,14 +69,23 @@ def _lagged(c: str, n: int) -> Column:
 
 
 def _mean_columns(src: Column, n: int, tag: str) -> tuple[dict[str, Column], Column]:
-    """(running columns to add first, mean expression) of the mean over ``n`` bars."""
-    if n <= SLIDING_LIMIT:
-        return {}, rolling_full(F.avg, src, n)
-    s, c = f"_s_{tag}", f"_c_{tag}"
-    first = {s: F.sum(F.coalesce(src, F.lit(0.0))).over(_running()), c: F.count(src).over(_running())}
-    full = (F.row_number().over(_order()) >= n) & ((F.col(c) - _lagged(c, n)) == n)
-    mean = F.when(full, (F.col(s) - _lagged(s, n)) / F.lit(float(n)))
-    return first, mean
+    """(block columns to add first, mean expression) of the mean over ``n`` bars.
+
+    Sums over short blocks are added up by their lags, so a bar that has left the window leaves
+    nothing behind, not even a rounding error."""
+    size = min(n, MEAN_BLOCK)
+    sizes = {size: [i * size for i in range(n // size)]}
+    if n % size:
+        sizes[n % size] = [n - n % size]
+    first, total, present = {}, F.lit(0.0), F.lit(0)
+    for bars, lags in sizes.items():
+        block = _order().rowsBetween(-(bars - 1), Window.currentRow)
+        s, c = f"_s{bars}_{tag}", f"_c{bars}_{tag}"
+        first |= {s: F.sum(F.coalesce(src, F.lit(0.0))).over(block), c: F.count(src).over(block)}
+        for lag in lags:
+            total = total + (_lagged(s, lag) if lag else F.col(s))
+            present = present + (_lagged(c, lag) if lag else F.col(c))
+    return first, F.when(present == n, total / F.lit(float(n)))
 
 
 def indicator_panel(bars: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:

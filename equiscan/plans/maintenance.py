@@ -9,6 +9,7 @@ work in proportion to what it changes and the lineage stays short however many r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,6 @@ from equiscan.schemas import BAR_COLUMNS
 from equiscan.session import pin
 from equiscan.sources.vendor import conform_vendor_bars, latest_vendor_bars
 
-MAX_ROUNDS = 100
-
-
 @dataclass
 class RepairResult:
     rounds: int
@@ -43,19 +41,18 @@ def _same_rows(x: DataFrame, y: DataFrame) -> bool:
 
 
 def repair_until_stable(bars: DataFrame, securities: DataFrame, vendor: DataFrame,
-                        audit: AuditConfig = AuditConfig(), refresh: RefreshConfig = RefreshConfig(),
-                        max_rounds: int = MAX_ROUNDS) -> RepairResult:
+                        audit: AuditConfig = AuditConfig(), refresh: RefreshConfig = RefreshConfig()) -> RepairResult:
     """Rounds of audit (flag short histories), delete (their bars) and refresh (append the new
-    rows) until a round leaves the store as it found it. Raises if ``max_rounds`` pass without
-    that happening."""
+    rows) until a round leaves the store as it found it."""
     base = bars.select(*BAR_COLUMNS)
     base_cov = pin(history_coverage(base))
-    latest = pin(latest_vendor_bars(conform_vendor_bars(vendor, refresh.as_of)))
     secs = securities.select("ticker")
+    listed = conform_vendor_bars(vendor, refresh.as_of, distinct=False).join(secs, "ticker", "left_semi")
+    latest = pin(latest_vendor_bars(listed, deliveries=False))
     removed = base.select("ticker").where(F.lit(False))
     added = base.where(F.lit(False))
     first_flagged = None
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         coverage = _merge_coverage(base_cov.join(removed, "ticker", "left_anti"), history_coverage(added))
         flagged = pin(flag_incomplete(coverage, audit))
         if first_flagged is None:
@@ -74,8 +71,6 @@ def repair_until_stable(bars: DataFrame, securities: DataFrame, vendor: DataFram
         added = pin(added.join(flagged.select("ticker"), "ticker", "left_anti").unionByName(appended))
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"the store still changed after {max_rounds} rounds")
     store = base.join(removed, "ticker", "left_anti").unionByName(added)
     final_cov = pin(_merge_coverage(base_cov.join(removed, "ticker", "left_anti"), history_coverage(added)))
     still = flag_incomplete(final_cov, audit).select("ticker", F.lit(True).alias("_still"))

@@ -14,7 +14,6 @@ per-security plan, a frame the size of the security dimension.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,25 +38,20 @@ from equiscan.sources.vendor import conform_vendor_bars, has_open, latest_vendor
 class RefreshStages:
     freshness: DataFrame
     plan: DataFrame
-    latest: DataFrame
     rows: DataFrame
 
 
 def refresh_stages(bars: DataFrame, securities: DataFrame, vendor: DataFrame,
                    cfg: RefreshConfig = RefreshConfig()) -> RefreshStages:
-    """The refresh's frames. The freshness (one row per security) is pinned, and the earliest
-    start date of the plan bounds the vendor scan from below, so a daily refresh reduces only
-    the recent deliveries, not the whole landed history."""
+    """The refresh's frames. The freshness (one row per security) is pinned. Vendor rows meet the plan
+    before they are reduced, so only rows that a ticker's own start date asks for are shuffled,
+    however old the start date of some long-delisted ticker is."""
     freshness = pin(classify_freshness(securities, last_bar_dates(bars), cfg.as_of))
     plan = plan_fetch(freshness, cfg.as_of, cfg.backfill_days)
     earliest = plan.agg(F.min("start_date")).first()[0]
-    conformed = conform_vendor_bars(vendor, cfg.as_of, since=earliest)
-    if earliest is None:
-        conformed = conformed.where(F.lit(False))
-    latest = latest_vendor_bars(conformed)
-    rows = (latest.join(plan.select("ticker", "start_date"), "ticker", "inner")
-            .where((F.col("date") >= F.col("start_date")) & (F.col("date") <= F.lit(cfg.as_of))))
-    return RefreshStages(freshness, plan, latest, rows)
+    conformed = conform_vendor_bars(vendor, cfg.as_of, since=earliest, distinct=False)
+    asked = conformed.join(plan.select("ticker", "start_date"), "ticker").where(F.col("date") >= F.col("start_date"))
+    return RefreshStages(freshness, plan, latest_vendor_bars(asked, deliveries=False))
 
 
 def refresh_bars(bars: DataFrame, securities: DataFrame, vendor: DataFrame,
@@ -137,15 +131,3 @@ def audit_and_repair(bars: DataFrame, cfg: AuditConfig = AuditConfig()) -> tuple
     refresh loads them as new."""
     flagged = audit_flags(bars, cfg)
     return flagged, delete_tickers(bars, flagged)
-
-
-def repair_round(bars: DataFrame, securities: DataFrame, vendor: DataFrame,
-                 audit: AuditConfig, refresh: RefreshConfig) -> tuple[DataFrame, DataFrame]:
-    """One round of audit, delete and refresh: (flagged, store after the round)."""
-    flagged, remaining = audit_and_repair(bars, audit)
-    appended = refresh_bars(remaining, securities, vendor, refresh)
-    return flagged, store_after_refresh(remaining, appended)
-
-
-def initial_load_window(as_of: dt.date, backfill_days: int) -> tuple[dt.date, dt.date]:
-    return as_of - dt.timedelta(days=backfill_days), as_of

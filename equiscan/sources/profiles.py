@@ -19,12 +19,13 @@ def _field(m: Column, key: str) -> Column:
 
 def parse_profiles(raw: DataFrame) -> DataFrame:
     """(ticker, fetched_at, sector, industry, ok) per distinct lookup. A NULL payload or text
-    that is not a JSON object (cut off, an array, a JSON null) gives ``Error`` in both and
+    that is not a JSON object (cut off, an array, a JSON null, in single quotes, with text after it) gives ``Error`` in both and
     ``ok`` false."""
     lookups = raw.dropDuplicates(["ticker", "fetched_at"])
     text = F.col("payload")
-    parsed = F.from_json(text, _PROFILE_MAP, {"mode": "PERMISSIVE"})
-    is_object = F.coalesce(F.ltrim(text).startswith("{") & parsed.isNotNull(), F.lit(False))
+    parsed = F.from_json(text, _PROFILE_MAP, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    braced = F.regexp_like(text, F.lit(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"))
+    is_object = F.coalesce(braced & parsed.isNotNull(), F.lit(False))
     return lookups.select("ticker", "fetched_at", parsed.alias("_m"), is_object.alias("ok")).select(
         "ticker", "fetched_at",
         F.when(F.col("ok"), _field(F.col("_m"), "sector")).otherwise(F.lit(SECTOR_ERROR)).alias("sector"),

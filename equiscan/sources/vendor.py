@@ -33,32 +33,34 @@ def _conformed_values() -> list:
 
 
 def conform_vendor_bars(vendor: DataFrame, as_of: dt.date | None = None,
-                        since: dt.date | None = None) -> DataFrame:
+                        since: dt.date | None = None, distinct: bool = True) -> DataFrame:
     """Vendor rows in the store's bar shape: rows without an open dropped, NaN as NULL, the date
     as the bar's calendar day, volume truncated to BIGINT, one row per request, ticker and date
     (exact copies of a landed response count once). With ``as_of``, bars after it are skipped
-    at the scan; with ``since``, bars before it."""
+    at the scan; with ``since``, bars before it. Exact copies stay without ``distinct``, which spares
+    a shuffle of all rows where a later step ignores them."""
     if as_of is not None:
         vendor = vendor.where(F.col("bar_time") < F.lit(as_of + dt.timedelta(days=1)))
     if since is not None:
         vendor = vendor.where(F.col("bar_time") >= F.lit(since))
-    return (vendor.where(has_open())
-            .select("request_id", "fetched_at", "ticker", F.to_date("bar_time").alias("date"),
-                    *_conformed_values())
-            .dropDuplicates(["request_id", "ticker", "date"]))
+    rows = vendor.where(has_open()).select(
+        "request_id", "fetched_at", "ticker", F.to_date("bar_time").alias("date"), *_conformed_values())
+    return rows.dropDuplicates(["request_id", "ticker", "date"]) if distinct else rows
 
 
-def latest_vendor_bars(conformed: DataFrame) -> DataFrame:
+def latest_vendor_bars(conformed: DataFrame, deliveries: bool = True) -> DataFrame:
     """One bar per ticker and day: the latest delivery (greatest ``fetched_at``, then
-    ``request_id``) with an open. ``deliveries`` counts the requests that delivered it.
+    ``request_id``) with an open. The column ``deliveries`` counts the requests that delivered it;
+    it can be left out. Exact copies of rows change nothing.
 
     A grouped ``max`` of a struct, so it combines map-side: a ticker delivered in every run
     costs one partial row per task and day, not one row per delivery in the shuffle."""
     winner = F.max(F.struct("fetched_at", "request_id", *VALUE_COLUMNS)).alias("_w")
-    return conformed.groupBy("ticker", "date").agg(winner, F.count(F.lit(1)).alias("deliveries")).select(
+    counted = [F.size(F.collect_set("request_id")).cast("bigint").alias("deliveries")] if deliveries else []
+    return conformed.groupBy("ticker", "date").agg(winner, *counted).select(
         "ticker", "date", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS],
         F.col("_w.fetched_at").alias("fetched_at"), F.col("_w.request_id").alias("request_id"),
-        "deliveries")
+        *(["deliveries"] if deliveries else []))
 
 
 def vendor_restatements(conformed: DataFrame) -> DataFrame:

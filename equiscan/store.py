@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 _BATCH = re.compile(r"^batch-[0-9A-Za-z_-]+\.[0-9a-f]+$")
 
 

@@ -12,13 +12,15 @@ of a micro-batch at once.
 The starting marks live in a small table beside the store (``stream_marks``, one row per ticker),
 tagged with a fingerprint of the store's committed folders. A micro-batch reads them, appends,
 and writes the advanced marks, so its cost follows the batch and the ticker count, not the
-store. When the fingerprint does not match (the first batch, a replayed batch, or another writer
+store. They also name each ticker's last delivery and the mark before it, so that a delivery whose files
+arrive in several micro-batches is treated as one. When the fingerprint does not match (the first batch, a replayed batch, or another writer
 changed the store) the marks are recomputed from the store once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,24 +37,39 @@ APPENDED_COLUMNS = [*BAR_COLUMNS, "fetched_at"]
 MARKS_TABLE = "stream_marks"
 
 
-def marked_rows(vendor: DataFrame, securities: DataFrame, last_dates: DataFrame) -> DataFrame:
-    """The rows a sequence of deliveries appends, each with its delivery's ``fetched_at``.
-    ``last_dates`` holds each ticker's mark before the first delivery."""
-    rows = conform_vendor_bars(vendor).join(securities.select("ticker"), "ticker", "left_semi")
+def marked_deliveries(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each delivery of conformed ``rows`` with ``_mark``, its ticker's mark before it, and
+    ``_continued``, whether its first part came earlier.
+
+    ``marks`` holds each ticker's ``last_date``. With the columns ``request_id`` and ``before`` it also
+    names the last delivery applied and the mark before that one, which counts for its later parts.
+    """
+    if "before" not in marks.columns:
+        marks = marks.withColumns({"request_id": F.lit(None).cast("bigint"), "before": F.lit(None).cast("date")})
     deliveries = rows.groupBy("ticker", "request_id").agg(
         F.max("fetched_at").alias("_at"), F.max("date").alias("_latest"))
     earlier = (Window.partitionBy("ticker").orderBy("_at", "request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
-    marks = deliveries.join(last_dates, "ticker", "left").select(
-        "ticker", "request_id", F.greatest(F.col("last_date"), F.max("_latest").over(earlier)).alias("_mark"))
-    kept = rows.join(marks, ["ticker", "request_id"], "inner").where(
+    last = marks.select("ticker", "last_date", F.col("request_id").alias("_applied"), "before")
+    continued = F.coalesce(F.col("request_id") == F.col("_applied"), F.lit(False))
+    start = F.when(continued, F.col("before")).otherwise(F.col("last_date"))
+    return deliveries.join(last, "ticker", "left").select(
+        "ticker", "request_id", "_at", F.greatest(start, F.max("_latest").over(earlier)).alias("_mark"),
+        continued.alias("_continued"))
+
+
+def marked_rows(vendor: DataFrame, securities: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows a sequence of deliveries appends, each with its delivery's ``fetched_at``.
+    ``marks`` holds each ticker's mark before the first delivery (see :func:`marked_deliveries`)."""
+    rows = conform_vendor_bars(vendor).join(securities.select("ticker"), "ticker", "left_semi")
+    kept = rows.join(marked_deliveries(rows, marks), ["ticker", "request_id"], "inner").where(
         F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
-    return kept.select(*APPENDED_COLUMNS)
+    return kept.select(*APPENDED_COLUMNS, "_continued")
 
 
 def stream_refresh_rows(bars: DataFrame, securities: DataFrame, vendor: DataFrame) -> DataFrame:
     """Every row the stream appends when ``vendor`` arrives as one sequence of deliveries."""
-    return marked_rows(vendor, securities, last_bar_dates(bars))
+    return marked_rows(vendor, securities, last_bar_dates(bars)).drop("_continued")
 
 
 def store_state(spark: SparkSession, bars_path: str) -> str:
@@ -69,15 +86,27 @@ def high_water_marks(spark: SparkSession, store_dir: str) -> tuple[DataFrame, bo
         marks = store.read(spark, marks_path)
         head = marks.select("store_state").limit(1).collect()
         if head and head[0][0] == store_state(spark, table_path(store_dir, "daily_bars")):
-            return marks.select("ticker", "last_date"), True
+            return marks.drop("store_state"), True
     return last_bar_dates(load_bars(spark, store_dir)), False
 
 
-def advance_marks(marks: DataFrame, appended: DataFrame) -> DataFrame:
+def advance_marks(marks: DataFrame, appended: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The marks after ``appended`` is stored: per ticker, the later of its mark and its newest
-    appended date."""
-    newest = appended.groupBy("ticker").agg(F.max("date").alias("last_date"))
-    return marks.unionByName(newest).groupBy("ticker").agg(F.max("last_date").alias("last_date"))
+    appended date, with its last delivery and the mark before that one."""
+    newest = appended.groupBy("ticker").agg(F.max("date").alias("_newest"))
+    last = deliveries.groupBy("ticker").agg(F.max(F.struct("_at", "request_id", "_mark")).alias("_last"))
+    own = [F.col(c) if c in marks.columns else F.lit(None).cast(t).alias(c)
+           for c, t in (("request_id", "bigint"), ("before", "date"))]
+    known = F.col("_last").isNotNull()
+    return (marks.select("ticker", "last_date", *own).join(newest, "ticker", "full").join(last, "ticker", "full")
+            .select("ticker", F.greatest("last_date", "_newest").alias("last_date"),
+                    F.when(known, F.col("_last.request_id")).otherwise(F.col("request_id")).alias("request_id"),
+                    F.when(known, F.col("_last._mark")).otherwise(F.col("before")).alias("before")))
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The streaming query's own id, which stays the same over restarts from its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str, checkpoint: str,
@@ -93,16 +122,22 @@ def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str,
     marks_path = table_path(store_dir, MARKS_TABLE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream{batch_id}"
+        tag = f"stream-{stream_id(spark, checkpoint)}-{batch_id}"
         marks, current = high_water_marks(spark, store_dir)
         marks = pin(marks)
         if not store.has_batch(spark, bars_path, tag):
             secs = load_securities(spark, store_dir, ["ticker"])
-            appended = pin(marked_rows(batch, secs, marks).select(*BAR_COLUMNS))
-            # Every row is newer than its ticker's mark, so only repeats within the batch can
-            # conflict.
-            if sinks.append_bars(appended, None, bars_path, batch_id=tag):
-                marks, current = advance_marks(marks, appended), False
+            kept = pin(marked_rows(batch, secs, marks))
+            appended = kept.select(*BAR_COLUMNS)
+            # Rows are newer than their ticker's mark, so only repeats within the batch can conflict;
+            # but a delivery's later part may repeat bars that its first part has stored.
+            if not kept.where("_continued").isEmpty():
+                stored = load_bars(spark, store_dir).select("ticker", "date")
+                appended = pin(appended.join(stored, ["ticker", "date"], "left_anti"))
+            rows = conform_vendor_bars(batch).join(secs, "ticker", "left_semi")
+            deliveries = pin(marked_deliveries(rows, marks))
+            sinks.append_bars(appended, None, bars_path, batch_id=tag)
+            marks, current = pin(advance_marks(marks, appended, deliveries)), False
         if not current:
             store.replace(marks.withColumn("store_state", F.lit(store_state(spark, bars_path))), marks_path)
 

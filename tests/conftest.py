@@ -3,6 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library from the repository, whatever folder the tests start in.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -11,7 +11,7 @@ from equiscan.config import AuditConfig, RefreshConfig, ScanConfig
 from equiscan.functions import required_date
 from equiscan.operators.audit import delete_tickers, flag_incomplete
 from equiscan.operators.enrich import apply_profiles
-from equiscan.operators.freshness import classify_freshness, last_bar_dates
+from equiscan.operators.freshness import classify_freshness, last_bar_dates, newer_than_stored
 from equiscan.operators.indicators import indicator_panel
 from equiscan.operators.inspect import criteria_report
 from equiscan.operators.report import format_scan_report, watchlist
@@ -256,8 +256,7 @@ def test_required_date_and_freshness(spark):
 def test_only_newer_rows_are_kept(spark):
     latest = spark.createDataFrame([("A", dt.date(2024, 1, d)) for d in (4, 5, 8)], "ticker string, date date")
     last = spark.createDataFrame([("A", dt.date(2024, 1, 5))], "ticker string, last_date date")
-    kept = latest.join(last, (latest.ticker == last.ticker) & (latest.date <= last.last_date), "left_anti")
-    assert [r.date for r in kept.collect()] == [dt.date(2024, 1, 8)]
+    assert [r.date for r in newer_than_stored(latest, last).collect()] == [dt.date(2024, 1, 8)]
 
 
 def test_profile_sentinels(spark):
@@ -325,3 +324,22 @@ def test_refresh_rerun_adds_nothing(spark, data_root):
     after = store_after_refresh(bars, first)
     assert refresh_bars(after, secs, vendor, RefreshConfig()).count() == 0
     assert last_bar_dates(after).count() >= last_bar_dates(bars).count()
+
+
+def test_a_close_that_left_the_window_changes_no_mean(spark):
+    # Prices are made up for the test.
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(460)]
+    rows = [(t, d, 10.0, 10.0, 10.0, first if i == 3 else 10.0, 5) for t, first in
+            (("A", 1e18), ("B", float("inf")), ("C", 10.0)) for i, d in enumerate(days)]
+    bars = spark.createDataFrame(rows, "ticker string, date date, open double, high double, low double, "
+                                       "close double, volume bigint")
+    panel = indicator_panel(bars).where(F.col("date") > days[210]).collect()
+    assert len(panel) == 3 * 249 and {r.ma200 for r in panel} == {10.0}
+
+
+def test_profiles_are_read_strictly(spark):
+    # Payloads are made up for the test.
+    payloads = {'{"sector":"A"} more': "Error", "{'sector':'A'}": "Error", ' \n\t{"sector":"A"}\r\n': "A"}
+    raw = spark.createDataFrame([(str(i), dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)],
+                                "ticker string, fetched_at timestamp, payload string")
+    assert [r.sector for r in parse_profiles(raw).orderBy("ticker").collect()] == list(payloads.values())

@@ -103,3 +103,10 @@ def test_clear_and_build_universe(spark, data_root, scratch):
     assert read_table(spark, scratch, "securities").count() > 0
     runs.build_and_store_universe(spark, scratch, landed)
     assert read_table(spark, scratch, "securities").columns == ["ticker", "exchange", "asset_class", "sector", "industry"]
+
+
+def test_versions_may_have_more_than_six_digits(spark, tmp_path):
+    path = f"{tmp_path}/t.parquet"
+    for version in (999_999, 1_000_000):
+        spark.range(version, version + 1).write.parquet(f"{path}/v{version:06d}/base")
+    assert store.current_version(spark, path) == 1_000_000

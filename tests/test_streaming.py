@@ -8,10 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from equiscan.jobs import runs
-from equiscan.schemas import BAR_COLUMNS
+from equiscan.schemas import BAR_COLUMNS, VENDOR_BARS
 from equiscan.sources import load_bars, load_securities, read_table
 from equiscan.streaming.enrich_stream import enrich_batch, start_enrich_stream
-from equiscan import sinks
+from equiscan import sinks, store
 from equiscan.operators.freshness import last_bar_dates
 from equiscan.sources import table_path
 from equiscan.streaming.refresh_stream import (
@@ -70,6 +70,7 @@ def test_refresh_stream_keeps_marks_and_sees_other_writers(spark, data_root):
     marks, current = high_water_marks(spark, scratch)
     assert current
     stored = load_bars(spark, scratch)
+    marks = marks.select("ticker", "last_date")
     want = last_bar_dates(stored)
     assert marks.exceptAll(want).isEmpty() and want.exceptAll(marks).isEmpty()
 
@@ -103,3 +104,46 @@ def test_enrich_stream_matches_batch(spark, data_root):
     expected = enrich_batch(load_securities(spark, landed), lookups)
     got = load_securities(spark, scratch)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def small_store(spark):
+    """A store with one listed ticker and one bar, and a function that lands vendor rows as a file.
+    All bars are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="equiscan-stream-")
+    bars = spark.createDataFrame([("A", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 1)],
+                                 "ticker string, date string, open double, high double, low double, close double, "
+                                 "volume bigint")
+    store.replace(bars, table_path(folder, "daily_bars"))
+    spark.createDataFrame([("A", "NYSE", "Stock", "", "")],
+                          "ticker string, exchange string, asset_class string, sector string, industry string"
+                          ).write.parquet(table_path(folder, "securities"))
+
+    def land(landing, request, days):
+        rows = [(request, dt.datetime(2024, 2, request), "A", dt.datetime(2024, 1, d), *[float(d)] * 5) for d in days]
+        spark.createDataFrame(rows, VENDOR_BARS).coalesce(1).write.mode("append").parquet(landing)
+
+    def days():
+        return sorted(r.date.day for r in load_bars(spark, folder).collect())
+
+    return folder, land, days
+
+
+def test_a_second_stream_appends_its_first_batches_too(spark):
+    folder, land, days = small_store(spark)
+    for request, day in ((1, 3), (2, 4)):
+        landing = f"{folder}/landing{request}"
+        land(landing, request, [day])
+        start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint{request}").awaitTermination()
+    assert days() == [2, 3, 4]
+
+
+def test_a_delivery_in_two_micro_batches_is_stored_whole(spark):
+    folder, land, days = small_store(spark)
+    landing = f"{folder}/landing"
+    for part in ([8, 9], [3, 4, 8], [5]):  # later parts hold older bars, and one bar again
+        land(landing, 1, part)
+        start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    assert days() == [2, 3, 4, 5, 8, 9]
+    land(landing, 2, [6, 10])  # another delivery starts after the newest stored bar
+    start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    assert days() == [2, 3, 4, 5, 8, 9, 10]
