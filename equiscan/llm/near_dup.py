@@ -180,7 +180,7 @@ def _among(docs: DataFrame, ids: DataFrame, key: str, positions: int = 1 << 23)
     byte = F.conv(F.hex(F.substring("_map", (F.floor(spot / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     return (docs.withColumn("_piece", F.bitmap_bucket_number(place(key)))
             .join(F.broadcast(pieces), "_piece")
-            .where(F.expr("true") & (byte.bitwiseAND(F.pow(F.lit(2), spot % 8).cast("int")) > 0))
+            .where(byte.bitwiseAND(F.pow(F.lit(2), spot % 8).cast("int")) > 0)
             .drop("_piece", "_map"))
 
 
