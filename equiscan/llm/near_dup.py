@@ -13,8 +13,9 @@ Links are then confirmed on the full sets. Groups of copies can be very large, s
 bucket are never listed. Documents with equal sets are merged first. The others are compared with
 the first document of each of their buckets and with the document most similar to that one, which
 joins a large group at once. Only documents that remain outside the group of the first one are
-compared with the rest of the bucket, so no link between two groups is lost. For these, one bit of
-4,096 more minima sharpens the estimate, as many of them may nearly overlap enough.
+compared with the rest of the bucket, so no link between two groups is lost. Two of them that share
+several buckets meet in one of these only. One bit of 4,096 more minima sharpens their estimate, as
+many of them may nearly overlap enough.
 """
 
 from __future__ import annotations
@@ -234,16 +235,22 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
               .join(grouped.select(F.col("node").alias("first"), F.col("root").alias("of_first")), "first", "left")
               .withColumn("outside", F.col("group") != F.coalesce("of_first", "first")))
     outside = pin(placed.where("outside").select("bucket", "id", "group"))
-    beside = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id", "group")
+    beside = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").select(
+        "bucket", "id", "group", "outside")
     involved = beside.select("id").distinct()
     fine = F.pandas_udf(_fine_bits, "array<long>")
     finer = pin(_among(docs.select(key, text), involved, key).select(F.col(key).alias("id"), fine(text).alias("fine"))
-                .join(involved, "id", "left_semi").dropDuplicates(["id"]).join(marks, "id"))
+                .join(involved, "id", "left_semi").dropDuplicates(["id"])
+                .join(sets.select("id", "n_shingles", "bits", "keys"), "id"))
+    # Of two documents in different groups, at least one is outside in every bucket they share.
+    once = ~F.col("y.outside") | (F.col("x.id") > F.col("y.id"))
+    first_shared = F.array_min(F.array_intersect("x.keys", "y.keys"))
     x, y = (rows.join(finer, "id").alias(name) for rows, name in ((outside, "x"), (beside, "y")))
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group"))
-                   & _plausible("x", "y")
-                   & (_equal_bits(F.col("x.fine"), F.col("y.fine")) >= (1 + OVERLAP / 100 - FINE_MARGIN) / 2))
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+                   & once & _plausible("x", "y")
+                   & (_equal_bits(F.col("x.fine"), F.col("y.fine")) >= (1 + OVERLAP / 100 - FINE_MARGIN) / 2)
+                   & (F.col("x.bucket") == first_shared))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
     more = _confirmed(docs, pin(rest), key, text)
     ties = grouped.select(F.col("node").alias("a"), F.col("root").alias("b"))
     final = smallest_reachable(more.union(ties)).select(F.col("node").alias("first"), "root")
