@@ -4,18 +4,19 @@ Benchmark items and windows of documents are TF-IDF vectors over the words of th
 randomised singular value decomposition of such vectors gives every word a place in a space of
 128 dimensions, where passages about the same thing lie close together even if some words
 differ. Windows close to an item are candidates. The longest common subsequence of words then
-decides, and for a paraphrase also whether the item's answer is there.
+decides, and for a paraphrase also whether the item's answer is there. An item longer than a window
+is cut into passages; a window close to one of them makes the whole item a candidate.
 
 Word statistics cover all documents. The decomposition is fitted on the benchmark and a bounded
 sample of documents; every window of every document is searched. Benchmarks are taken in blocks of
-``items_at_once``, so that what a task holds is bounded.
+``items_at_once`` passages, so that what a task holds is bounded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,13 @@ from equiscan.session import pin
 
 STRIDE = 16  # words from one window to the next
 WINDOWS = (2, 4)  # lengths of windows, in strides
+LONGEST = max(WINDOWS) * STRIDE  # words in a passage of an item
 COMMON = 0.01  # words in a larger share of the documents say little about a passage,
 FEW = 10  # unless these are so few documents
-ALWAYS = 5  # but so many of an item's rarest words always count
+ALWAYS = 5  # but so many of a passage's rarest words always count
 DIMENSIONS = 128
 CLOSE = 0.6  # cosine from which an item is a candidate
-TELLING = 0.4  # share of an item's telling words that a window needs
+TELLING = 0.4  # share of a passage's telling words that a window needs
 COPIED, REWORDED = 0.8, 0.6  # shares of an item's words in common order
 FOUND = "array<struct<item_id:long,start:int,end:int,share:double>>"
 
@@ -58,17 +60,25 @@ def common_length(a: Sequence[int], b: Sequence[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def passages_of(length: int) -> list[tuple[int, int]]:
+    """Start and end of the passages of an item with so many words, all of about the same length."""
+    count = -(-length // LONGEST)
+    return [(i * length // count, (i + 1) * length // count) for i in range(count)]
+
+
 @dataclass
 class Index:
     """``words`` numbers the benchmark's words; ``places`` has their weighted places in the latent
     space, zeros for common ones; ``items`` the items' ids and word numbers, ``answers`` the number
-    of words at the end that are the answer, ``vectors`` their unit vectors, and ``needed`` the
-    number of telling words that a window must have."""
+    of words at the end that are the answer. ``passages`` has each passage's item, start and end
+    there, ``vectors`` their unit vectors, and ``needed`` the number of telling words that a window
+    must have."""
 
     words: dict[bytes, int]
     places: np.ndarray
     items: list[tuple[int, list[int]]]
     answers: list[int]
+    passages: list[tuple[int, int, int]]
     vectors: np.ndarray
     needed: np.ndarray
 
@@ -91,14 +101,20 @@ class Index:
             filled = np.flatnonzero(own >= self.needed.min())
             near = windows[filled] @ self.vectors.T >= CLOSE * np.linalg.norm(windows[filled], axis=1, keepdims=True)
             near &= own[filled, None] >= self.needed
-            for at, item in zip(*np.nonzero(near), strict=True):
+            for at, passage in zip(*np.nonzero(near), strict=True):
                 start = (int(filled[at]) - max(WINDOWS)) * STRIDE
-                self._compare(numbers, item, start, start + size * STRIDE, best)
+                self._compare(numbers, self.passages[passage], start, start + size * STRIDE, best)
         return [(self.items[i][0], start, end, share) for i, (share, start, end) in sorted(best.items())]
 
-    def _compare(self, numbers: np.ndarray, item: int, start: int, end: int, best: dict) -> None:
+    def _compare(self, numbers: np.ndarray, place: tuple[int, int, int], start: int, end: int, best: dict) -> None:
+        """Looks for the whole item around a window close to its passage at ``place``, with room for
+        twice the words on both sides of the passage, and for the passage's own length."""
+        item, first, last = place
+        if best.get(item, (0.0,))[0] == 1:
+            return
         words = self.items[item][1]
-        start, end = max(0, start - len(words)), min(len(numbers), end + len(words))
+        start = max(0, start - 2 * first - (last - first))
+        end = min(len(numbers), end + 2 * (len(words) - last) + (last - first))
         passage = numbers[start:end].tolist()
         share = common_length(words, passage) / len(words)
         if share < REWORDED or share <= best.get(item, (0.0,))[0]:
@@ -194,16 +210,33 @@ def build_index(docs: DataFrame, items: Sequence[tuple[int, str]], text: str = "
     words: dict[bytes, int] = {}
     numbers = [(i, [words.setdefault(w, len(words)) for w in plain_words(t)]) for i, t in kept]
     found, total = count_documents(docs, words, text)
-    weights = word_weights(found, total, [n for _, n in numbers])
+    passages_at = [(i, *ends) for i, (_, n) in enumerate(numbers) for ends in passages_of(len(n))]
+    parts = [numbers[i][1][start:end] for i, start, end in passages_at]
+    weights = word_weights(found, total, parts)
     spark = docs.sparkSession
     drawn = with_texts(docs, sample_keys(docs.select(key), sample, key), key, text).select(text)
     own = spark.createDataFrame([(t,) for _, t in kept], f"`{text}` string")
     passages = pin(drawn.union(own).repartition(8))
     places = (latent_places(passages, words, weights, text) * weights[:, None]).astype(np.float32)
-    vectors = np.array([places[n].sum(0) for _, n in numbers])
+    vectors = np.array([places[n].sum(0) for n in parts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    needed = np.array([max(1, int(TELLING * (weights[n] > 0).sum())) for _, n in numbers])
-    return Index(words, places, numbers, [_answer_length(t) for _, t in kept], vectors, needed)
+    needed = np.array([max(1, int(TELLING * (weights[n] > 0).sum())) for n in parts])
+    return Index(words, places, numbers, [_answer_length(t) for _, t in kept], passages_at, vectors, needed)
+
+
+def _blocks(rows: Iterator[tuple[int, str]], size: int) -> Iterator[list[tuple[int, str]]]:
+    """The items with an id and words in blocks of ``size`` passages; an item of more is a block."""
+    block, held = [], 0
+    for i, t in rows:
+        count = len(passages_of(len(plain_words(t)))) if i is not None else 0
+        if block and held + count > size:
+            yield block
+            block, held = [], 0
+        if count:
+            block.append((i, t))
+            held += count
+    if block:
+        yield block
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
@@ -213,9 +246,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     id or without words are never found. The column can be used on ``docs`` or its rows only."""
     rows = ((r[0], r[1]) for r in benchmark.select(F.col(item).cast("long"), item_text).toLocalIterator())
     found = [F.array().cast(FOUND)]
-    while block := list(islice(rows, items_at_once)):
-        if not any(i is not None and plain_words(t) for i, t in block):
-            continue
+    for block in _blocks(rows, items_at_once):
         sent = docs.sparkSession.sparkContext.broadcast(build_index(docs, block, text, key))
         found.append(_search(sent)(text))
     return F.concat(*found)

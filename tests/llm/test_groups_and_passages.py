@@ -102,3 +102,17 @@ def test_benchmark_passages_are_found_also_reworded(spark, documents):
     assert got == {62: [0], 63: [3], 64: [5, 6]} | {66 + i: [7] for i in range(40)}
     none = documents([])
     assert none.where(contamination.contamination(none, benchmark).isNotNull()).count() == 0
+
+
+def test_long_benchmark_items_are_found(spark, documents):
+    rng = random.Random(3)
+    items = [(i, made_up_text(rng, n) + ". " + made_up_text(rng, 5) + ".") for i, n in enumerate((395, 1200, 30, 70))]
+    clean = [made_up_text(rng, 300) for _ in range(40)]
+    long = items[0][1]
+    texts = [*clean, clean[0] + " " + long + " " + clean[1], long, clean[2] + " " + edited(rng, long, 40),
+             clean[3] + " " + items[1][1], items[3][1] + " " + clean[4], " ".join(long.split()[:150]) + " " + clean[5]]
+    docs = documents(texts)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = docs.select("doc_id", contamination.contamination(docs, benchmark, items_at_once=10).alias("f")).collect()
+    assert {r.doc_id: [(x.item_id, x.share == 1) for x in r.f] for r in found if r.f} == {
+        40: [(0, True)], 41: [(0, True)], 42: [(0, False)], 43: [(1, True)], 44: [(3, True)]}
