@@ -30,3 +30,12 @@ def test_stages_take_an_empty_table(spark, tmp_path):
         out = stage(spark, docs, str(tmp_path))
         assert out.count() == 0
         docs = spark.createDataFrame([], docs.schema)
+
+
+def test_repeated_rows_and_copies_without_an_id_stay_once(spark, tmp_path):
+    rng = random.Random(12)
+    a, b, c = (" ".join("".join(rng.choice("aeinrst") for _ in range(5)) for _ in range(60)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, b + " more"), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
