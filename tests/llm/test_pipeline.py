@@ -39,3 +39,8 @@ def test_repeated_rows_and_copies_without_an_id_stay_once(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
+
+
+def test_texts_without_letters_go_also_without_labels(spark, documents, tmp_path):
+    docs = documents([None, "", "12 34", "a word", "слово", "1 字"])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()) == [3, 4, 5]
