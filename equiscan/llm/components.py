@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from equiscan.session import pin
 
 
-def _state(edges: DataFrame) -> tuple:
-    total = F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count("*"), total).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root is a node itself."""
+    ends = edges.select(F.col("node").alias("end"), F.lit(1).alias("up")).union(edges.select("root", F.lit(None)))
+    twice = F.count("up") + F.max(F.when(F.col("up").isNull(), 1).otherwise(0)) > 1
+    return ends.groupBy("end").agg(twice.alias("twice")).agg(F.count_if("twice")).first()[0] == 0
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -18,15 +20,13 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     smallest node as ``root``.
 
     Each round ties the larger neighbours of every node to its smallest neighbour, then does the
-    same for the smaller ones, until nothing changes. The edges never outnumber the first ones, the
-    rounds grow with the logarithm of the longest path, and minimums are taken before the shuffle,
-    so a node with very many neighbours is no hot spot.
+    same for the smaller ones, until every node is tied to a root alone. The edges never outnumber the
+    first ones, and the rounds grow with the logarithm of the longest path. Minimums are taken before
+    the shuffle; in the joins with them, adaptive execution splits a node with very many neighbours.
     """
     larger, smaller = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     tied = pin(edges.where(F.col("a") != F.col("b")).select(larger, smaller).distinct())
-    before = None
-    while (now := _state(tied)) != before and now[0]:
-        before = now
+    while not _settled(tied):
         both = tied.select(F.col("node").alias("u"), F.col("root").alias("v")).union(tied.select("root", "node"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         outward = (both.where(F.col("v") > F.col("u")).join(least, "u")

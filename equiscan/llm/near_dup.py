@@ -14,12 +14,13 @@ bucket are never listed. Documents with equal sets are merged first. The others
 the first document of each of their buckets and with the document most similar to that one, which
 joins a large group at once. Only documents that remain outside the group of the first one are
 compared with the rest of the bucket, so no link between two groups is lost. Two of them that share
-several buckets meet in one of these only. One bit of 4,096 more minima sharpens their estimate, as
+several buckets meet in one of these only. One bit of 1,024 more minima sharpens their estimate, as
 many of them may nearly overlap enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -37,11 +38,11 @@ BANDS = HASHES // ROWS
 #: Four and a half standard errors of the estimate at the wanted overlap.
 MARGIN = 4.5 * (0.8125 * 0.1875 / HASHES) ** 0.5 / 0.75
 #: The same for one bit of so many minima, which tell documents apart that nearly overlap enough.
-MORE_HASHES = 4096
+MORE_HASHES = 1024
 FINE_MARGIN = 4.5 * (0.875 * 0.125 / MORE_HASHES) ** 0.5 / 0.5
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED = 500_000
+_REMEMBERED = 1 << 17  # words whose hashes a task keeps
 _LOW = 0x5555555555555555  # the lower bit of every pair of bits
 
 
@@ -53,21 +54,20 @@ class _WordHashes(dict):
         return value
 
 
-_WORDS_SEEN = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _PRIME
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
+def shingle_set(text: str | None, known: _WordHashes | None = None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles: five words in a row, or all words of a shorter
-    text. Letters A to Z count as lower-case ones; a text without words has none."""
+    text. Letters A to Z count as lower-case ones; a text without words has none. ``known`` keeps the
+    hashes of words from one text to the next."""
+    known = _WordHashes() if known is None else known
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS_SEEN.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     size = min(WORDS, len(words))
     shingles = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -112,19 +112,35 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return (low << (np.arange(32, dtype=np.uint64) * np.uint64(BITS))).sum(-1, dtype=np.uint64).view(np.int64)
 
 
-def _fine_bits(texts: pd.Series) -> pd.Series:
-    """One bit of each of :data:`MORE_HASHES` minima, in 64 integers."""
-    least = (minima(shingle_set(t), _MORE_FUNCTIONS) for t in texts)
-    return pd.Series([np.packbits((x ^ (x >> np.uint32(11))) & np.uint32(1)).view(np.int64) for x in least])
+def _sets(batches: Iterator[pd.Series]) -> Iterator[Iterator[np.ndarray]]:
+    """The shingle sets of each batch of a task's texts. What is kept of words goes with the task."""
+    known = _WordHashes()
+    for texts in batches:
+        yield (shingle_set(t, known) for t in texts)
+
+
+def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for sets in _sets(batches):
+        found = pd.DataFrame([(len(s), blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, minima(s))
+                              for s in sets], columns=["n_shingles", "same", "least"])
+        least = np.array(found.pop("least").tolist(), np.uint32).reshape(-1, HASHES)
+        yield found.assign(bits=list(packed_bits(least)), keys=list(bucket_keys(least)))
+
 
+def _sign_finely(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """One bit of each of :data:`MORE_HASHES` minima, in 16 integers, and the upper halves of the keys."""
+    for sets in _sets(batches):
+        rows = []
+        for s in sets:
+            more = minima(s, _MORE_FUNCTIONS)
+            rows.append((len(s), np.packbits(((more ^ (more >> np.uint32(11))) & np.uint32(1)).astype(bool)).view(np.int64),
+                         (bucket_keys(minima(s)[None])[0] >> 32).astype(np.int32)))
+        yield pd.DataFrame(rows, columns=["n_shingles", "fine", "bands"])
 
-def _sign(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingle_set(t) for t in texts]
-    least = np.array([minima(s) for s in sets], np.uint32).reshape(-1, HASHES)
-    return pd.DataFrame({
-        "n_shingles": [len(s) for s in sets],
-        "same": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-        "bits": list(packed_bits(least)), "keys": list(bucket_keys(least))})
+
+def _full_sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for sets in _sets(batches):
+        yield pd.Series([s.tobytes() for s in sets], dtype=object)
 
 
 def estimated_overlap(a: Column, b: Column) -> Column:
@@ -137,17 +153,19 @@ def estimated_overlap(a: Column, b: Column) -> Column:
     return (1 - differing / HASHES - chance) / (1 - chance)
 
 
+def _sizes_fit(a: str, b: str) -> Column:
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return 100 * F.least(size_a, size_b) >= OVERLAP * F.greatest(size_a, size_b)
+
+
 def _plausible(a: str, b: str) -> Column:
     """Whether two documents can overlap enough, by the sizes of their sets and by their bits."""
-    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return ((100 * F.least(size_a, size_b) >= OVERLAP * F.greatest(size_a, size_b))
-            & (estimated_overlap(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= OVERLAP / 100 - MARGIN))
+    return _sizes_fit(a, b) & (estimated_overlap(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= OVERLAP / 100 - MARGIN)
 
 
-def _equal_bits(a: Column, b: Column) -> Column:
-    """The share of equal bits of two fine signatures."""
-    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return 1 - F.aggregate(differing, F.lit(0), lambda total, n: total + n) / MORE_HASHES
+def _differing_bits(a: Column, b: Column) -> Column:
+    """The number of differing bits of two fine signatures."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(MORE_HASHES // 64)), F.lit(0))
 
 
 def _compared(pairs: DataFrame, other: str, marks: DataFrame) -> DataFrame:
@@ -187,10 +205,10 @@ def _among(docs: DataFrame, ids: DataFrame, key: str, positions: int = 1 << 23)
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, key: str, text: str) -> DataFrame:
     """Those pairs (a, b) of ids whose full sets overlap enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    full = F.pandas_udf(lambda texts: pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object), "binary")
-    sets = pin(_among(docs.select(key, text), ids, key).select(F.col(key).alias("id"), full(text).alias("set"))
-               .join(ids, "id", "left_semi").dropDuplicates(["id"]))
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    full = F.pandas_udf(_full_sets, "binary")
+    sets = _among(docs.select(key, text), ids, key).select(F.col(key).alias("id"), full(text).alias("set"))
+    sets = sets.dropDuplicates(["id"])  # computed once: both joins read the same shuffle
     overlaps = F.pandas_udf(_overlaps, "boolean")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
@@ -237,19 +255,19 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     outside = pin(placed.where("outside").select("bucket", "id", "group"))
     beside = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi").select(
         "bucket", "id", "group", "outside")
-    involved = beside.select("id").distinct()
-    fine = F.pandas_udf(_fine_bits, "array<long>")
-    finer = pin(_among(docs.select(key, text), involved, key).select(F.col(key).alias("id"), fine(text).alias("fine"))
-                .join(involved, "id", "left_semi").dropDuplicates(["id"])
-                .join(sets.select("id", "n_shingles", "bits", "keys"), "id"))
+    fine = F.pandas_udf(_sign_finely, "n_shingles long, fine array<long>, bands array<int>")
+    finer = pin(_among(docs.select(key, text), beside, key).select(F.col(key).alias("id"), fine(text).alias("s"))
+                .select("id", "s.*").dropDuplicates(["id"]))
+    # A pair is compared in the first bucket it shares: rows carry the keys of the bands before theirs.
+    band = F.array_position("bands", F.shiftright("bucket", 32).cast("int")).cast("int")
+    x, y = (rows.join(finer, "id").withColumn("earlier", F.slice("bands", F.lit(1), band - 1)).drop("bands").alias(name)
+            for rows, name in ((outside, "x"), (beside, "y")))
     # Of two documents in different groups, at least one is outside in every bucket they share.
     once = ~F.col("y.outside") | (F.col("x.id") > F.col("y.id"))
-    first_shared = F.array_min(F.array_intersect("x.keys", "y.keys"))
-    x, y = (rows.join(finer, "id").alias(name) for rows, name in ((outside, "x"), (beside, "y")))
+    most = int(MORE_HASHES * (1 - (1 + OVERLAP / 100 - FINE_MARGIN) / 2))
     rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group"))
-                   & once & _plausible("x", "y")
-                   & (_equal_bits(F.col("x.fine"), F.col("y.fine")) >= (1 + OVERLAP / 100 - FINE_MARGIN) / 2)
-                   & (F.col("x.bucket") == first_shared))
+                   & once & _sizes_fit("x", "y") & (_differing_bits(F.col("x.fine"), F.col("y.fine")) <= most)
+                   & ~F.arrays_overlap("x.earlier", "y.earlier"))
             .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
     more = _confirmed(docs, pin(rest), key, text)
     ties = grouped.select(F.col("node").alias("a"), F.col("root").alias("b"))
