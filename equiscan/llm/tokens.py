@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Words whose ids a task remembers. Beyond it the memory starts anew; results don't change.
-REMEMBERED = 600_000
+REMEMBERED = 1 << 17
 
 
 def byte_names() -> dict[str, int]:
@@ -116,9 +116,11 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", ids:
     with open(vocabulary_file, encoding="utf-8") as f:
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(sent.value)
-        return pd.Series([tokenizer.encode(t) for t in texts], dtype=object)
+        for texts in batches:
+            yield pd.Series([tokenizer.encode(t) for t in texts], dtype=object)
+        tokenizer.known.clear()  # the worker process outlives the task
 
     return docs.withColumn(ids, F.pandas_udf(encode, "binary")(text))
 
