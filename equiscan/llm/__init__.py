@@ -13,4 +13,7 @@ applies them to the stored tables. Nothing else in the library imports this pack
 * ``contamination``  finds benchmark passages in documents by latent semantic retrieval
 * ``language``       identifies languages with a small bidirectional recurrent network
 * ``preference``     ranks documents by quality from preference pairs
+* ``spelling``       ties rare spellings to common words one letter away by k-d trees over letter counts
+* ``mixing``         mixes sources to target weights, in shards with a fair draw of each
+* ``manifest``       proves that a row belongs to a dataset unchanged, by trees of digests
 """

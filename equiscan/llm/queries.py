@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscan.llm import (anomaly, contamination, credentials, language, near_dup, personal_data, preference,
+from equiscan.llm import (anomaly, contamination, credentials, language, mixing, near_dup, personal_data, preference,
                           sharding, tokens, url_rules)
 from equiscan.llm.spans import count_kind, listed
+from equiscan.session import pin
 from equiscan.sources.tables import table_path
 
 #: Sites with a standing decision: host and start of the path.
@@ -121,3 +122,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = preference.quality_score(preference.fit_quality(docs, labels), F.col("text"))
     return docs.select("doc_id", _in_fold(3, 1).alias("held_out"), score.alias("score")).withColumn(
         "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document. Sources weigh 3, 1 and 2 in turn."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    sized = pin(documents(spark, tables_dir).select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("bigint").alias("size")))
+    names = sorted((r[0] for r in sized.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    mix = mixing.mix_sources(sized, {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)})
+    taken = F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, p: n + p["end"] - p["start"])
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
