@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equiscan.config import ScanConfig
 from equiscan.operators.indicators import indicator_panel
@@ -23,6 +26,16 @@ def inspect_tickers(spark: SparkSession, tables_dir: str, cfg: ScanConfig = Scan
     return _inspect(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
 
 
+def inspect_ticker_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 6, 30),
+                         ticker: str | None = None, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The inspector as of a past date: later bars play no part, securities are taken as they are now. With
+    ``ticker``, only that one's row."""
+    bars = load_bars(spark, tables_dir).where(F.col("date") <= F.lit(as_of))
+    if ticker is not None:
+        bars = bars.where(F.col("ticker") == ticker)
+    return _inspect(bars, load_securities(spark, tables_dir), cfg)
+
+
 def inspect_report(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """The inspector's printed form of :func:`inspect_tickers`."""
     return format_inspect_report(inspect_tickers(spark, tables_dir, cfg))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscan.config import AuditConfig, RefreshConfig
+from equiscan.operators import reconcile
+from equiscan.operators.audit import delete_tickers
 from equiscan.operators.freshness import classify_freshness, last_bar_dates, newer_than_stored, plan_fetch
 from equiscan.plans import maintenance
 from equiscan.plans import refresh as plan
 from equiscan.schemas import BAR_COLUMNS
 from equiscan.sources import load_bars, load_securities, read_table
+from equiscan.sources.lists import listed_tickers, read_ticker_list_file
 from equiscan.sources.vendor import conform_vendor_bars as _conform
 from equiscan.sources.vendor import latest_vendor_bars as _latest
 from equiscan.sources.vendor import vendor_restatements as _restatements
@@ -99,6 +102,15 @@ def refresh_after_repair(spark: SparkSession, tables_dir: str, audit: AuditConfi
                              _vendor(spark, tables_dir), cfg)
 
 
+def repair_listed_tickers(spark: SparkSession, tables_dir: str, list_file: str,
+                          cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
+    """The store after the bars of the tickers in a list file are deleted and loaded anew by a refresh."""
+    listed = listed_tickers(read_ticker_list_file(spark, list_file))
+    remaining = delete_tickers(load_bars(spark, tables_dir), listed)
+    rows = plan.refresh_bars(remaining, load_securities(spark, tables_dir, ["ticker"]), _vendor(spark, tables_dir), cfg)
+    return plan.store_after_refresh(remaining, rows)
+
+
 def repair_until_stable(spark: SparkSession, tables_dir: str, audit: AuditConfig = AuditConfig(),
                         cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
     """Audit, delete and refresh rounds until the store stops changing; the final state of each
@@ -107,3 +119,8 @@ def repair_until_stable(spark: SparkSession, tables_dir: str, audit: AuditConfig
                                              load_securities(spark, tables_dir, ["ticker"]),
                                              _vendor(spark, tables_dir), audit, cfg)
     return result.report
+
+
+def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each ticker's stored history differs from the vendor's latest values."""
+    return reconcile.reconcile_store(load_bars(spark, tables_dir), _conform(_vendor(spark, tables_dir), distinct=False))

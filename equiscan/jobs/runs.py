@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from equiscan import sinks, store
 from equiscan.config import DEFAULT_AS_OF, AuditConfig, RefreshConfig, ScanConfig
 from equiscan.operators.enrich import apply_profiles
-from equiscan.operators.quality import assert_valid_securities
-from equiscan.operators.universe import build_universe, listing_candidates, listing_lines
+from equiscan.operators.quality import assert_valid_securities, validate_bars
+from equiscan.operators.reconcile import needs_reload, reconcile_store
+from equiscan.jobs import scan as scan_jobs
+from equiscan.jobs import universe as universe_jobs
+from equiscan.operators.universe import build_universe, listing_candidates, listing_lines, rejected_listings
 from equiscan.plans import maintenance
 from equiscan.plans import refresh as refresh_plan
 from equiscan.plans import scan as scan_plan
 from equiscan.schemas import SECURITIES, STORED_BARS
 from equiscan.session import pin
 from equiscan.sources import load_bars, load_securities, read_table, table_path
-from equiscan.sources.lists import listed_tickers
+from equiscan.sources.lists import listed_tickers, read_ticker_list_file
 from equiscan.sources.profiles import parse_profiles
+from equiscan.sources.vendor import conform_vendor_bars
 
 
 def bars_path(store_dir: str) -> str:
@@ -137,6 +141,34 @@ def build_and_store_universe(spark: SparkSession, store_dir: str, landed_dir: st
     return sinks.replace_securities(build_universe(listing_candidates(lines)), securities_path(store_dir))
 
 
+def load_universe_files(spark: SparkSession, store_dir: str, nasdaq_file: str, other_file: str,
+                        landed_dir: str) -> int | None:
+    """Builds the dimension from the two downloaded directory files, fills the profiles looked up so far
+    and replaces the stored dimension; an empty result leaves it alone. Lines that become no security
+    are written with their reasons to the quarantine table ``rejected_listings``."""
+    rejected = rejected_listings(universe_jobs.file_lines(spark, nasdaq_file, other_file))
+    sinks.write_table(rejected, table_path(store_dir, "rejected_listings"))
+    built = universe_jobs.universe_from_files(spark, nasdaq_file, other_file, landed_dir)
+    return sinks.replace_securities(built, securities_path(store_dir))
+
+
+def quarantine_bars(spark: SparkSession, store_dir: str, out_path: str) -> int:
+    """Writes the stored bars that break a rule as a quarantine table; the store stays as it is."""
+    return sinks.write_table(validate_bars(load_bars(spark, store_dir)), out_path)
+
+
+def repair_listed(spark: SparkSession, store_dir: str, landed_dir: str, list_file: str,
+                  cfg: RefreshConfig = RefreshConfig()) -> int:
+    """Deletes the bars of the tickers in a list file and refreshes, so that they are loaded anew."""
+    delete_listed_file(spark, store_dir, list_file)
+    return refresh(spark, store_dir, landed_dir, cfg)
+
+
+def delete_listed_file(spark: SparkSession, store_dir: str, list_file: str) -> int:
+    """:func:`delete_listed` for a ticker list kept as a text file."""
+    return delete_listed(spark, store_dir, read_ticker_list_file(spark, list_file))
+
+
 def enrich(spark: SparkSession, store_dir: str, landed_dir: str) -> int | None:
     """Fills missing sectors and industries from the landed lookups and writes the dimension;
     a rerun on the same lookups writes the same rows."""
@@ -160,6 +192,20 @@ def scan_and_export(spark: SparkSession, store_dir: str, results_dir: str, cfg:
     return result
 
 
+def export_history(spark: SparkSession, store_dir: str, results_dir: str, cfg: ScanConfig = ScanConfig()) -> int:
+    """Writes the watchlist file of every date of the backtest; returns their number."""
+    return sinks.write_text_files(scan_jobs.scan_watchlist_history(spark, store_dir, cfg), results_dir)
+
+
+def reconcile(spark: SparkSession, store_dir: str, landed_dir: str, list_path: str) -> DataFrame:
+    """Compares the store with the vendor's latest values, writes the tickers that need a reload as a ticker
+    list (nothing when there are none) and returns the report. Delete them and refresh to reload."""
+    report = pin(reconcile_store(load_bars(spark, store_dir),
+                                 conform_vendor_bars(read_table(spark, landed_dir, "vendor_bars"), distinct=False)))
+    sinks.write_ticker_list(needs_reload(report), list_path)
+    return report
+
+
 def copy_landed_to_store(spark: SparkSession, landed_dir: str, store_dir: str) -> None:
     """Seeds a store from landed tables: bars and the dimension as their first versions."""
     bars = read_table(spark, landed_dir, "daily_bars")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equiscan.config import DEFAULT_AS_OF, ScanConfig
 from equiscan.operators.indicators import indicator_panel as _panel
-from equiscan.operators.report import format_scan_report
+from equiscan.operators.report import format_scan_report, watchlist_history
 from equiscan.operators.screen import approx_gain_thresholds as _approx_thresholds
 from equiscan.operators.snapshot import latest_bars as _latest
 from equiscan.plans import scan as plan
@@ -96,3 +96,30 @@ def scan_parameter_grid(spark: SparkSession, tables_dir: str, cfg: ScanConfig =
 def scan_history(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """The screen replayed as of every stored trading date."""
     return plan.scan_history(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
+
+
+def scan_forward_returns(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """What each selection of the backtest returned over the ticker's next 21, 63 and 126 bars."""
+    return plan.scan_forward_returns(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
+
+
+def grid_backtest(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The twelve settings compared by what their picks returned over the following month."""
+    return plan.grid_backtest(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg)
+
+
+def watchlist_stays(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """When each ticker entered and left the watchlist."""
+    return plan.watchlist_stays(scan_history(spark, tables_dir, cfg), load_bars(spark, tables_dir))
+
+
+def scan_watchlist_history(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The watchlist line and file name of every scan date; write them with
+    :func:`equiscan.sinks.write_text_files`."""
+    return watchlist_history(plan.scan_history(load_bars(spark, tables_dir), load_securities(spark, tables_dir), cfg,
+                                               ["exchange", "asset_class"]))
+
+
+def sector_selection_counts(spark: SparkSession, tables_dir: str, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """Candidates, selected tickers and their median one-month gain per sector and industry."""
+    return plan.sector_selection_counts(stages(spark, tables_dir, cfg))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equiscan.config import AuditConfig
 from equiscan.operators import audit as ops
+from equiscan.operators import quality
 from equiscan.operators.freshness import history_coverage as _coverage
 from equiscan.operators.freshness import last_bar_dates as _last
 from equiscan.plans import refresh as plan
@@ -51,6 +52,11 @@ def clear_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.clear_bars(load_bars(spark, tables_dir))
 
 
+def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose values break or mislead the screen, with the rule each breaks."""
+    return quality.validate_bars(load_bars(spark, tables_dir))
+
+
 def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers with bars but no security row, and securities without bars."""
     return ops.orphan_report(load_bars(spark, tables_dir), load_securities(spark, tables_dir, ["ticker"]))

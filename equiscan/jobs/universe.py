@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equiscan.operators import enrich, quality
 from equiscan.operators import universe as ops
 from equiscan.sources import load_securities, read_table
+from equiscan.sources.listings import NASDAQ_FIELDS, OTHER_FIELDS, read_directory_file
 from equiscan.sources.profiles import parse_profiles as _parse
 
 
@@ -30,6 +31,18 @@ def rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rejected_listings(_lines(spark, tables_dir))
 
 
+def file_lines(spark: SparkSession, nasdaq_file: str, other_file: str) -> DataFrame:
+    """The lines of the two downloaded directory files, numbered in file order."""
+    return ops.listing_lines(read_directory_file(spark, nasdaq_file, NASDAQ_FIELDS),
+                             read_directory_file(spark, other_file, OTHER_FIELDS))
+
+
+def universe_from_files(spark: SparkSession, nasdaq_file: str, other_file: str, landed_dir: str) -> DataFrame:
+    """The security dimension built from the directory files, with the profiles looked up so far."""
+    built = ops.build_universe(ops.listing_candidates(file_lines(spark, nasdaq_file, other_file)))
+    return enrich.apply_profiles(built, parse_profiles(spark, landed_dir))
+
+
 def universe_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh build compared with the stored dimension."""
     return ops.universe_changes(build_universe(spark, tables_dir), load_securities(spark, tables_dir))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscan.config import ASSET_CLASSES, EXCHANGES
@@ -32,6 +34,24 @@ def validate_securities(securities: DataFrame) -> DataFrame:
     return per_rule.unionByName(duplicates)
 
 
+def validate_bars(bars: DataFrame) -> DataFrame:
+    """One row per bar and rule it breaks: ``missing`` (a value is null), ``price`` (a price is not
+    positive), ``range`` (high below low, or open or close outside of them) and ``volume`` (negative).
+    ``later_bars`` tells how far back in the ticker's rolling windows the bar lies."""
+    o, h, low, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+
+    def any_of(*tests: Column) -> Column:
+        return reduce(Column.__or__, [F.coalesce(t, F.lit(False)) for t in tests])
+
+    rules = {"missing": any_of(*[x.isNull() for x in (o, h, low, c, v)]),
+             "price": any_of(*[x <= 0 for x in (o, h, low, c)]),
+             "range": any_of(h < low, o > h, c > h, o < low, c < low), "volume": any_of(v < 0)}
+    later = Window.partitionBy("ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    broken = F.array_compact(F.array(*[F.when(test, F.lit(rule)) for rule, test in rules.items()]))
+    return bars.withColumn("later_bars", F.count("*").over(later)).select(
+        "ticker", "date", F.explode(broken).alias("rule"), "open", "high", "low", "close", "volume", "later_bars")
+
+
 def assert_valid_securities(securities: DataFrame) -> None:
     """Fails the job when the dimension breaks any rule."""
     report = validate_securities(securities)

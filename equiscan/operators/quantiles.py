@@ -13,6 +13,8 @@ takes three distributed passes instead:
    (an unproven side is widened to the end of the range, so the answer stays exact);
 3. group the few values inside the bracket by value and number them with a running count.
 
+Where a count shows that every group is small, one pass sorts each group's values instead.
+
 Only the bracket, a small slice of each group, is ever ordered in one task. Without groups, a
 bracket whose proven size is at most ``GATHER_LIMIT`` values is sorted as one array in a single
 aggregate instead of being numbered with shuffles; larger brackets take the numbering.
@@ -75,6 +77,10 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
     """One row per group of ``df`` with, for each spec, columns ``<name>`` (the exact quantile)
     and ``<name>_n`` (the number of non-null values)."""
     g = list(group_cols)
+    if g:
+        sizes = df.groupBy(*g).count()
+        if (sizes.agg(F.max("count")).first()[0] or 0) <= GATHER_LIMIT:
+            return _sorted_groups(df, specs, g)
     width = 2.0 / accuracy
     values = {s.name: nan_to_null(F.col(s.column)) for s in specs}
 
@@ -149,6 +155,22 @@ def exact_quantiles(df: DataFrame, specs: Sequence[QuantileSpec],
             .select(*g, *_out_columns(specs)))
 
 
+def _sorted_groups(df: DataFrame, specs: Sequence[QuantileSpec], g: list[str]) -> DataFrame:
+    """Quantiles of groups that all have at most ``GATHER_LIMIT`` rows: each group's values are sorted
+    as one array in a single pass. Null group values make groups of their own."""
+    arrays = df.groupBy(*g).agg(*[
+        F.array_sort(F.collect_list(nan_to_null(F.col(s.column)))).alias(f"_a_{s.name}") for s in specs])
+    out = []
+    for s in specs:
+        a, m = F.col(f"_a_{s.name}"), F.size(f"_a_{s.name}")
+        h = (m - F.lit(1)).cast("double") * F.lit(s.p)
+        k = F.floor(h).cast("int")
+        x0 = F.get(a, k)
+        step = F.get(a, F.least(k + F.lit(1), m - F.lit(1))) - x0
+        out += [F.when(m > 0, x0 + (h - k.cast("double")) * step).alias(s.name), m.cast("bigint").alias(f"{s.name}_n")]
+    return arrays.select(*g, *out)
+
+
 def _out_columns(specs: Sequence[QuantileSpec]) -> list[Column]:
     return [c for s in specs for c in (F.col(s.name), F.col(f"_m_{s.name}").alias(f"{s.name}_n"))]
 

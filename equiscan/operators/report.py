@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.functions import currency, percent
@@ -51,28 +52,26 @@ def format_inspect_report(inspected: DataFrame) -> DataFrame:
     )
 
 
+def watchlist_lines(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One ``watchlist`` per value of ``by``: per asset class in ascending order, ``###<class>s`` followed by
+    ``EXCHANGE:TICKER`` in rank order, all joined by commas. Without results there is no row. A line is
+    one value by nature, so its two small levels are ordered in memory."""
+    def joined(items: Column, text: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(items)), text), ",")
+
+    item = F.struct("rank", F.concat_ws(":", "exchange", "ticker").alias("item"))
+    per_class = results.groupBy(*by, "asset_class").agg(joined(item, lambda s: s["item"]).alias("items"))
+    line = per_class.groupBy(*by).agg(joined(F.struct("asset_class", "items"), lambda s: F.concat(
+        F.lit("###"), s["asset_class"], F.lit("s,"), s["items"])).alias("watchlist"))
+    return line.where(F.col("watchlist") != "")
+
+
 def watchlist(results: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row ``(file_name, watchlist)``: per asset class in ascending order, ``###<class>s``
-    followed by ``EXCHANGE:TICKER`` in rank order, all joined by commas. No row when the result
-    is empty. The line is one value by nature, so its two small levels are ordered in memory."""
-    per_class = results.groupBy("asset_class").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("rank", F.concat_ws(":", "exchange", "ticker").alias("item")))),
-                lambda s: s["item"],
-            ),
-            ",",
-        ).alias("items")
-    )
-    line = per_class.agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("asset_class", "items"))),
-                lambda s: F.concat(F.lit("###"), s["asset_class"], F.lit("s,"), s["items"]),
-            ),
-            ",",
-        ).alias("watchlist")
-    )
-    name = f"scan_results_{as_of.isoformat()}.txt"
-    return line.where(F.col("watchlist").isNotNull() & (F.col("watchlist") != "")).select(
-        F.lit(name).alias("file_name"), "watchlist")
+    """The selection's watchlist line with the name of its dated file, as ``(file_name, watchlist)``."""
+    return watchlist_lines(results).select(F.lit(f"scan_results_{as_of.isoformat()}.txt").alias("file_name"), "watchlist")
+
+
+def watchlist_history(results: DataFrame) -> DataFrame:
+    """The same for every ``scan_date`` of a backtest."""
+    name = F.concat(F.lit("scan_results_"), F.date_format("scan_date", "yyyy-MM-dd"), F.lit(".txt"))
+    return watchlist_lines(results, ["scan_date"]).select("scan_date", name.alias("file_name"), "watchlist")

@@ -102,11 +102,11 @@ def approx_gain_thresholds(candidates: DataFrame, cfg: ScanConfig = ScanConfig()
 def with_thresholds(candidates: DataFrame, thresholds: DataFrame,
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Adds the thresholds of each candidate's group. Without groups the single threshold row
-    becomes literals."""
+    becomes literals. Groups are scan dates and settings, a few thousand at most, so they are broadcast."""
     g = list(group_cols)
     cols = [*g, *THRESHOLD_COLUMNS]
     if g:
-        return candidates.join(thresholds.select(*cols), g, "inner")
+        return candidates.join(F.broadcast(thresholds.select(*cols)), g, "inner")
     row = thresholds.first()
     return candidates.withColumns(
         {t: F.lit(row[t] if row is not None else None).cast("double") for t in THRESHOLD_COLUMNS})

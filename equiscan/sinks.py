@@ -4,7 +4,10 @@ never sees a partial result and a stopped job can run again."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,13 @@ class AppendRejected(ValueError):
     """A batch of bars holds a key the store already has, or a key twice."""
 
 
-def stored_form(bars: DataFrame) -> DataFrame:
+def stored_form(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Bars as the store keeps them: the date as ``YYYY-MM-DD`` text."""
-    return bars.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"), *BAR_COLUMNS[2:])
+    return bars.select("ticker", F.date_format("date", "yyyy-MM-dd").alias("date"), *BAR_COLUMNS[2:], *extra)
 
 
-def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: str | None = None) -> int:
+def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: str | None = None,
+                extra: Sequence[str] = ()) -> int:
     """Appends ``new`` to the bar store at ``path`` as one committed batch and returns the row
     count. ``stored`` is the store's current content (date parsed). Empty input writes nothing;
     a key already stored or repeated within the batch rejects the whole batch.
@@ -32,7 +36,7 @@ def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: s
     delivery stream, from its high-water marks): only repeats within the batch are checked.
 
     The batch is pinned first, so counting, checking and writing it compute it once."""
-    batch = pin(new.select(*BAR_COLUMNS))
+    batch = pin(new.select(*BAR_COLUMNS, *extra))
     n = batch.count()
     if n == 0:
         return 0
@@ -42,7 +46,7 @@ def append_bars(new: DataFrame, stored: DataFrame | None, path: str, batch_id: s
     if not conflicts.isEmpty():
         sample = [tuple(r) for r in conflicts.limit(10).collect()]
         raise AppendRejected(f"batch rejected, conflicting keys such as {sample}")
-    store.append(stored_form(batch), path, batch_id)
+    store.append(stored_form(batch, extra), path, batch_id)
     return n
 
 
@@ -54,9 +58,10 @@ def replace_bars(bars: DataFrame, path: str) -> int:
 def replace_securities(securities: DataFrame, path: str) -> int | None:
     """Writes the security dimension (all five columns) as a new version; an empty frame leaves
     the stored one alone and returns None."""
-    if securities.isEmpty():
+    written = pin(securities.select(*SECURITY_COLUMNS))  # computed once for the test and the write
+    if written.isEmpty():
         return None
-    return store.replace(securities.select(*SECURITY_COLUMNS), path)
+    return store.replace(written, path)
 
 
 def write_ticker_list(tickers: DataFrame, path: str) -> int | None:
@@ -103,6 +108,24 @@ def write_text_file(spark: SparkSession, folder: str, name: str, text: str) -> s
     return target.toString()
 
 
+def write_text_files(lines: DataFrame, folder: str, name: str = "file_name", text: str = "watchlist") -> int:
+    """Writes each row's text as a file of its own, from the tasks, and returns the number of files. Files
+    appear complete or not at all, and a repeated task writes the same ones again. ``folder`` is a
+    path or URI that pyarrow can open on every executor (shared folder, HDFS, S3, GCS)."""
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = FileSystem.from_uri(folder) if "://" in folder else (LocalFileSystem(), folder)
+        files.create_dir(root, recursive=True)
+        for frame in frames:
+            for file, content in zip(frame[name], frame[text], strict=True):
+                staging = f"{root}/.{file}.{uuid.uuid4().hex}"
+                with files.open_output_stream(staging) as out:
+                    out.write(content.encode())
+                files.move(staging, f"{root}/{file}")
+            yield pd.DataFrame({"files": [len(frame)]})
+
+    return lines.select(name, text).mapInPandas(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
 def write_watchlist(watchlist: DataFrame, folder: str) -> str | None:
     """Writes the watchlist line as the file its row names; nothing when the frame is empty.
     The frame holds at most one row, a single line of text."""

@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 NASDAQ_FIELDS = {"Symbol": "symbol", "ETF": "etf"}
 OTHER_FIELDS = {"ACT Symbol": "act_symbol", "Exchange": "exchange", "ETF": "etf"}
 
+# Stands for "" while Spark reads a file, as it would otherwise count as an empty field.
+_QUOTED_NOTHING = "\0"
+
 
 def read_directory_file(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
     """A pipe-delimited directory file with a header, every field as text, selected by header name
-    (not position) and numbered in file order. Symbols such as ``NA`` stay text."""
+    (not position) and numbered in file order. An empty field is NULL; symbols such as ``NA`` stay text.
+    Values that hold a ``|``, a quote or a line break stand in quotes, with quotes inside doubled.
+
+    Quoted line breaks keep Spark from splitting the file, so one task reads it: a directory has a few
+    thousand lines, whatever the size of the bar store."""
     raw = (spark.read.option("sep", "|").option("header", True).option("inferSchema", False)
-           .option("nullValue", None).option("emptyValue", "").csv(path))
+           .option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("emptyValue", _QUOTED_NOTHING).csv(path))
     out = raw.select(F.monotonically_increasing_id().alias("line_no"),
-                     *[F.col(f"`{src}`").alias(dst) for src, dst in fields.items()])
+                     *[F.replace(F.col(f"`{src}`"), F.lit(_QUOTED_NOTHING), F.lit("")).alias(dst) for src, dst in fields.items()])
     return out

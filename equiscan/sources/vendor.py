@@ -7,8 +7,8 @@ the same bar arrives in many deliveries; the latest delivery that carries an ope
 from __future__ import annotations
 
 import datetime as dt
-import re
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,29 +78,21 @@ def vendor_restatements(conformed: DataFrame) -> DataFrame:
     return per_bar.where((F.col("deliveries") >= 2) & (F.col("versions") >= 2))
 
 
-def unpivot_bars(wide: DataFrame, key_cols: tuple[str, ...] = ("request_id",),
-                 time_col: str = "bar_time") -> DataFrame:
-    """Wide frames with ``<Field>_<ticker>`` columns (Open, High, Low, Close, Volume) back to one
-    row per key, bar time and ticker; cells whose open is NaN or NULL give no row. A frame
-    without ticker columns gives no rows."""
-    pattern = re.compile(r"^(Open|High|Low|Close|Volume)_(.+)$")
-    tickers = sorted({m.group(2) for c in wide.columns if (m := pattern.match(c))})
-    keys = [*key_cols, time_col]
-    if not tickers:
-        return wide.where(F.lit(False)).select(
-            *keys, F.lit(None).cast("string").alias("ticker"),
-            *[F.lit(None).cast("double").alias(c) for c in VALUE_COLUMNS])
+def unpivot_frame(wide: pd.DataFrame, time_col: str = "bar_time") -> pd.DataFrame:
+    """One request's frame as the download client returns it, with a column ``<Field>_<ticker>`` for each
+    field and ticker, back to one row per bar time and ticker. Cells without an open give no row.
 
-    def cell(field: str, t: str):
-        name = f"{field}_{t}"
-        return (F.col(f"`{name}`") if name in wide.columns else F.lit(None)).cast("double").alias(field.lower())
+    A request holds a few hundred tickers, so its frame fits a task; use it in ``applyInPandas``."""
+    columns = [c for c in wide.columns if c.partition("_")[0] in WIDE_FIELDS and "_" in c]
+    long = wide.set_index(time_col)[columns]
+    long.columns = pd.MultiIndex.from_tuples([tuple(c.lower().split("_", 1)[:1]) + (c.split("_", 1)[1],) for c in columns],
+                                             names=["field", "ticker"])
+    if columns:
+        long = long.stack("ticker", future_stack=True)
+    return long.reindex(columns=VALUE_COLUMNS).dropna(subset=["open"]).reset_index().reindex(
+        columns=["ticker", time_col, *VALUE_COLUMNS])
 
-    rows = F.array(*[F.struct(F.lit(t).alias("ticker"), *[cell(f, t) for f in WIDE_FIELDS]) for t in tickers])
-    long = wide.select(*keys, F.inline(rows))
-    return long.where(has_open())
 
-
-def conform_unpivoted(long: DataFrame, key_cols: tuple[str, ...] = ("request_id",),
-                      time_col: str = "bar_time") -> DataFrame:
+def conform_unpivoted(long: DataFrame) -> DataFrame:
     """Unpivoted rows in the store's bar shape, keyed by request, ticker and date."""
-    return long.select(*key_cols, "ticker", F.to_date(time_col).alias("date"), *_conformed_values())
+    return long.select("request_id", "ticker", F.to_date("bar_time").alias("date"), *_conformed_values())

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -129,6 +130,29 @@ def has_batch(spark: SparkSession, path: str, batch_id: str) -> bool:
                for n in _children(spark, root))
 
 
+class Progress:
+    """The finished steps of a job of several steps, as marker files in ``folder``.
+
+    Each run of the job has a numbered folder. A run that was stopped goes on where it was; after a
+    finished one, the next run starts anew. Steps must be safe to repeat, as a stop can fall between a
+    step's work and its marker.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, steps: Sequence[str]) -> None:
+        self.spark, self.steps = spark, tuple(steps)
+        last = max((int(n) for n in _children(spark, folder) if n.isdigit()), default=0)
+        finished = last == 0 or _exists(spark, f"{folder}/{last}/{self.steps[-1]}")
+        self.folder = f"{folder}/{last + finished}"
+
+    def open(self, step: str) -> bool:
+        """Whether the step is still to be done."""
+        return not _exists(self.spark, f"{self.folder}/{step}")
+
+    def finish(self, step: str) -> None:
+        fs, marker = _fs(self.spark, f"{self.folder}/{step}")
+        fs.create(marker, True).close()
+
+
 def create(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Creates an empty versioned table unless the path already holds a table, versioned or plain
     (an empty version would hide a plain table's rows). Returns True when it created it."""

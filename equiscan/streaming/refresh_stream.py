@@ -9,21 +9,26 @@ Since a delivery's mark is the larger of the starting mark and the latest date o
 delivery, one window over the deliveries (one row per delivery, not per bar) computes all marks
 of a micro-batch at once.
 
-The starting marks live in a small table beside the store (``stream_marks``, one row per ticker),
-tagged with a fingerprint of the store's committed folders. A micro-batch reads them, appends,
-and writes the advanced marks, so its cost follows the batch and the ticker count, not the
-store. They also name each ticker's last delivery and the mark before it, so that a delivery whose files
-arrive in several micro-batches is treated as one. When the fingerprint does not match (the first batch, a replayed batch, or another writer
-changed the store) the marks are recomputed from the store once.
+Every delivery's mark is written to a table beside the store (``stream_deliveries``) before its rows are
+appended. A delivery whose files arrive in several micro-batches is judged by the mark that its first part
+found, whatever came in between: other deliveries, other writers or a stop. A batch that is repeated
+after a stop finds its marks there too, and so appends the same rows.
+
+The tickers' last stored dates are kept in a small table as well (``stream_marks``), tagged with a
+fingerprint of the store's committed folders, so a micro-batch costs what its deliveries and the ticker
+count cost, not a scan of the store. When the fingerprint does not match (the first batch, or another
+writer changed the store) they are read from the store once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from equiscan import sinks, store
@@ -35,41 +40,41 @@ from equiscan.sources.vendor import conform_vendor_bars
 
 APPENDED_COLUMNS = [*BAR_COLUMNS, "fetched_at"]
 MARKS_TABLE = "stream_marks"
+DELIVERIES_TABLE = "stream_deliveries"
+DELIVERIES = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("request_id", T.LongType()),
+                           T.StructField("fetched_at", T.TimestampType()), T.StructField("mark", T.DateType())])
 
 
-def marked_deliveries(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each delivery of conformed ``rows`` with ``_mark``, its ticker's mark before it, and
-    ``_continued``, whether its first part came earlier.
-
-    ``marks`` holds each ticker's ``last_date``. With the columns ``request_id`` and ``before`` it also
-    names the last delivery applied and the mark before that one, which counts for its later parts.
-    """
-    if "before" not in marks.columns:
-        marks = marks.withColumns({"request_id": F.lit(None).cast("bigint"), "before": F.lit(None).cast("date")})
+def marked_deliveries(rows: DataFrame, marks: DataFrame, begun: DataFrame | None = None) -> DataFrame:
+    """Each delivery of conformed ``rows`` (ticker, request and fetch time) with ``mark``, its ticker's mark
+    before it, and ``continued``, whether an earlier part came before. ``marks`` holds each ticker's
+    ``last_date``, ``begun`` the deliveries marked before."""
     deliveries = rows.groupBy("ticker", "request_id").agg(
-        F.max("fetched_at").alias("_at"), F.max("date").alias("_latest"))
-    earlier = (Window.partitionBy("ticker").orderBy("_at", "request_id")
+        F.max("fetched_at").alias("fetched_at"), F.max("date").alias("_latest"))
+    earlier = (Window.partitionBy("ticker").orderBy("fetched_at", "request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
-    last = marks.select("ticker", "last_date", F.col("request_id").alias("_applied"), "before")
-    continued = F.coalesce(F.col("request_id") == F.col("_applied"), F.lit(False))
-    start = F.when(continued, F.col("before")).otherwise(F.col("last_date"))
-    return deliveries.join(last, "ticker", "left").select(
-        "ticker", "request_id", "_at", F.greatest(start, F.max("_latest").over(earlier)).alias("_mark"),
-        continued.alias("_continued"))
+    found = deliveries.join(marks.select("ticker", "last_date"), "ticker", "left").withColumn(
+        "mark", F.greatest("last_date", F.max("_latest").over(earlier)))
+    if begun is None:
+        return found.select("ticker", "request_id", "fetched_at", "mark", F.lit(False).alias("continued"))
+    known = begun.select("ticker", "request_id", F.struct("mark").alias("_begun"))
+    continued = F.col("_begun").isNotNull()
+    return found.join(known, ["ticker", "request_id"], "left").select(
+        "ticker", "request_id", "fetched_at", F.when(continued, F.col("_begun.mark")).otherwise(F.col("mark")).alias("mark"),
+        continued.alias("continued"))
 
 
-def marked_rows(vendor: DataFrame, securities: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows a sequence of deliveries appends, each with its delivery's ``fetched_at``.
-    ``marks`` holds each ticker's mark before the first delivery (see :func:`marked_deliveries`)."""
-    rows = conform_vendor_bars(vendor).join(securities.select("ticker"), "ticker", "left_semi")
-    kept = rows.join(marked_deliveries(rows, marks), ["ticker", "request_id"], "inner").where(
-        F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
-    return kept.select(*APPENDED_COLUMNS, "_continued")
+def rows_after_marks(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The conformed rows dated after their delivery's mark, with ``continued``."""
+    marks = deliveries.select("ticker", "request_id", "mark", "continued")
+    return rows.join(marks, ["ticker", "request_id"]).where(
+        F.col("mark").isNull() | (F.col("date") > F.col("mark"))).select(*APPENDED_COLUMNS, "request_id", "continued")
 
 
 def stream_refresh_rows(bars: DataFrame, securities: DataFrame, vendor: DataFrame) -> DataFrame:
     """Every row the stream appends when ``vendor`` arrives as one sequence of deliveries."""
-    return marked_rows(vendor, securities, last_bar_dates(bars)).drop("_continued")
+    rows = conform_vendor_bars(vendor).join(securities.select("ticker"), "ticker", "left_semi")
+    return rows_after_marks(rows, marked_deliveries(rows, last_bar_dates(bars))).select(*APPENDED_COLUMNS)
 
 
 def store_state(spark: SparkSession, bars_path: str) -> str:
@@ -90,18 +95,16 @@ def high_water_marks(spark: SparkSession, store_dir: str) -> tuple[DataFrame, bo
     return last_bar_dates(load_bars(spark, store_dir)), False
 
 
-def advance_marks(marks: DataFrame, appended: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The marks after ``appended`` is stored: per ticker, the later of its mark and its newest
-    appended date, with its last delivery and the mark before that one."""
+def advance_marks(marks: DataFrame, appended: DataFrame) -> DataFrame:
+    """The marks after ``appended`` is stored: per ticker, the later of its mark and its newest date."""
     newest = appended.groupBy("ticker").agg(F.max("date").alias("_newest"))
-    last = deliveries.groupBy("ticker").agg(F.max(F.struct("_at", "request_id", "_mark")).alias("_last"))
-    own = [F.col(c) if c in marks.columns else F.lit(None).cast(t).alias(c)
-           for c, t in (("request_id", "bigint"), ("before", "date"))]
-    known = F.col("_last").isNotNull()
-    return (marks.select("ticker", "last_date", *own).join(newest, "ticker", "full").join(last, "ticker", "full")
-            .select("ticker", F.greatest("last_date", "_newest").alias("last_date"),
-                    F.when(known, F.col("_last.request_id")).otherwise(F.col("request_id")).alias("request_id"),
-                    F.when(known, F.col("_last._mark")).otherwise(F.col("before")).alias("before")))
+    return marks.join(newest, "ticker", "full").select("ticker", F.greatest("last_date", "_newest").alias("last_date"))
+
+
+def keep_marks(spark: SparkSession, store_dir: str, marks: DataFrame) -> None:
+    """Writes the marks for the store as it stands."""
+    state = store_state(spark, table_path(store_dir, "daily_bars"))
+    store.replace(marks.select("ticker", "last_date", F.lit(state).alias("store_state")), table_path(store_dir, MARKS_TABLE))
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -109,38 +112,49 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
+def append_deliveries(spark: SparkSession, store_dir: str, batch: DataFrame, tag: str,
+                      extra: Sequence[str] = ()) -> None:
+    """Appends one micro-batch of landed rows to the store. ``tag`` names the batch; one that is stored
+    already changes nothing. ``extra`` columns are stored beside the bars'."""
+    bars_path, begun_path = table_path(store_dir, "daily_bars"), table_path(store_dir, DELIVERIES_TABLE)
+    if store.has_batch(spark, bars_path, tag):
+        return
+    rows = pin(conform_vendor_bars(batch).join(load_securities(spark, store_dir, ["ticker"]), "ticker", "left_semi"))
+    first, last = rows.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return
+    store.create(spark, begun_path, DELIVERIES)
+    begun = store.read(spark, begun_path).where(F.col("fetched_at").between(first, last))
+    marks, _ = high_water_marks(spark, store_dir)
+    marks = pin(marks)
+    deliveries = pin(marked_deliveries(rows, marks, begun))
+    store.append(deliveries.where(~F.col("continued")).select(*DELIVERIES.fieldNames()), begun_path, tag)
+    kept = pin(rows_after_marks(rows, deliveries))
+    if not kept.where("continued").isEmpty():
+        # Bars of a later part may be stored by now. Within the batch, the earliest delivery of a bar counts.
+        stored = load_bars(spark, store_dir).select("ticker", "date")
+        order = F.struct("fetched_at", "request_id")
+        values = F.struct(*[c for c in kept.columns if c not in ("ticker", "date")])
+        kept = pin(kept.join(stored, ["ticker", "date"], "left_anti").groupBy("ticker", "date").agg(
+            F.min_by(values, order).alias("_v")).select("ticker", "date", "_v.*"))
+    # Rows are newer than their ticker's mark or not stored, so only repeats within the batch can conflict.
+    sinks.append_bars(kept.select(*BAR_COLUMNS, *extra), None, bars_path, tag, extra)
+    keep_marks(spark, store_dir, advance_marks(marks, kept))
+
+
 def start_refresh_stream(spark: SparkSession, store_dir: str, landing_dir: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None,
+                         extra: Sequence[str] = ()) -> StreamingQuery:
     """Starts the stream from the landing folder of vendor Parquet files into the bar store at
-    ``store_dir``. With ``available_now`` it processes what has landed and stops."""
+    ``store_dir``. With ``available_now`` it processes what has landed and stops. ``extra`` columns, such as
+    ``fetched_at``, are stored beside the bars' own."""
     reader = spark.readStream.schema(VENDOR_BARS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = reader.parquet(landing_dir)
-    bars_path = table_path(store_dir, "daily_bars")
-
-    marks_path = table_path(store_dir, MARKS_TABLE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{stream_id(spark, checkpoint)}-{batch_id}"
-        marks, current = high_water_marks(spark, store_dir)
-        marks = pin(marks)
-        if not store.has_batch(spark, bars_path, tag):
-            secs = load_securities(spark, store_dir, ["ticker"])
-            kept = pin(marked_rows(batch, secs, marks))
-            appended = kept.select(*BAR_COLUMNS)
-            # Rows are newer than their ticker's mark, so only repeats within the batch can conflict;
-            # but a delivery's later part may repeat bars that its first part has stored.
-            if not kept.where("_continued").isEmpty():
-                stored = load_bars(spark, store_dir).select("ticker", "date")
-                appended = pin(appended.join(stored, ["ticker", "date"], "left_anti"))
-            rows = conform_vendor_bars(batch).join(secs, "ticker", "left_semi")
-            deliveries = pin(marked_deliveries(rows, marks))
-            sinks.append_bars(appended, None, bars_path, batch_id=tag)
-            marks, current = pin(advance_marks(marks, appended, deliveries)), False
-        if not current:
-            store.replace(marks.withColumn("store_state", F.lit(store_state(spark, bars_path))), marks_path)
-
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        append_deliveries(spark, store_dir, batch, f"stream-{stream_id(spark, checkpoint)}-{batch_id}", extra)
+
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -5,9 +5,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from equiscan.jobs import runs
+from equiscan.jobs import runs, streams
+from equiscan.streaming import refresh_stream
 from equiscan.schemas import BAR_COLUMNS, VENDOR_BARS
 from equiscan.sources import load_bars, load_securities, read_table
 from equiscan.streaming.enrich_stream import enrich_batch, start_enrich_stream
@@ -147,3 +149,59 @@ def test_a_delivery_in_two_micro_batches_is_stored_whole(spark):
     land(landing, 2, [6, 10])  # another delivery starts after the newest stored bar
     start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
     assert days() == [2, 3, 4, 5, 8, 9, 10]
+
+
+def test_other_deliveries_and_writers_between_two_parts(spark):
+    folder, land, days = small_store(spark)
+    landing, bars = f"{folder}/landing", table_path(folder, "daily_bars")
+    land(landing, 1, [5])
+    start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    land(landing, 2, [4, 7])  # another delivery, late for day 4
+    start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    other = load_bars(spark, folder).where("date = '2024-01-02'").withColumn("date", F.lit(dt.date(2024, 1, 8)))
+    sinks.append_bars(other, load_bars(spark, folder), bars)
+    land(landing, 1, [3, 7, 8, 9])  # the rest of the first delivery; days 7 and 8 are stored by now
+    start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    assert days() == [2, 3, 5, 7, 8, 9]
+
+
+def test_a_stop_between_the_append_and_the_marks(spark, monkeypatch):
+    folder, land, days = small_store(spark)
+    landing = f"{folder}/landing"
+    land(landing, 1, [8])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for function in ("keep_marks", None):
+        with monkeypatch.context() as patched:
+            if function:
+                patched.setattr(refresh_stream, function, stop)
+            query = start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint")
+            try:
+                query.awaitTermination()
+            except StreamingQueryException:
+                assert function
+        assert days() == [2, 8]
+    land(landing, 1, [3, 4])
+    start_refresh_stream(spark, folder, landing, f"{folder}/checkpoint").awaitTermination()
+    assert days() == [2, 3, 4, 8]
+
+
+def test_replay_does_not_depend_on_the_batches(spark, data_root):
+    """Deliveries in fetch order, cut into files anywhere, also within a delivery."""
+    landed = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="equiscan-stream-")
+    for name in ("daily_bars", "securities"):
+        read_table(spark, landed, name).write.parquet(table_path(folder, name))
+    vendor = read_table(spark, landed, "vendor_bars").toPandas().sort_values(["fetched_at", "request_id"], kind="stable")
+    size = len(vendor) // 4 + 1
+    for at in range(0, len(vendor), size):
+        (spark.createDataFrame(vendor[at:at + size], VENDOR_BARS).coalesce(1).write.mode("append")
+         .parquet(table_path(folder, "vendor_bars")))
+    cut, whole = (sorted(map(str, f.collect())) for f in (
+        streams.stream_refresh_bars(spark, folder, files_per_batch=1), streams.stream_refresh_bars(spark, landed)))
+    assert cut == whole and whole
+    replay = streams.refresh_replay(spark, landed).toPandas()
+    assert not replay.duplicated(["ticker", "date"]).any()
+    assert len(replay) - (replay.outcome == "batch_only").sum() == load_bars(spark, landed).count() + len(whole)
