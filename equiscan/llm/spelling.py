@@ -176,11 +176,12 @@ class Cell:
 def _upper_trees(words: DataFrame, cell: int, sample: int) -> dict[int, Tree]:
     """A tree for every length of words, with leaves of about ``cell`` words."""
     counts = {r[0]: r[1] for r in words.groupBy(F.length("word")).count().collect()}
-    drawn = words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample).collect()
+    total = max(sum(counts.values()), 1)
+    drawn = words.where(F.pmod(F.xxhash64("word"), F.lit(total)) < sample).select("word").collect()  # about so many
     by_length: dict[int, list[bytes]] = {n: [] for n in counts}
     for r in drawn:
         by_length[len(r[0])].append(r[0].encode("latin-1"))
-    share = len(drawn) / max(sum(counts.values()), 1)
+    share = len(drawn) / total
     return {n: Tree(letter_counts(letters_of(own)) if own else np.zeros((0, len(LETTERS)), np.int16),
                     max(cell * share, 8)) for n, own in by_length.items()}
 
