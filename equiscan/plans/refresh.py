@@ -6,10 +6,10 @@ ticker and day in its window, the latest vendor delivery with an open is appende
 are strictly newer than the ticker's stored bars, so a rerun after appending yields nothing and
 stored bars are never restated.
 
-Plan shape: vendor rows from the plan's earliest start date on (a bound pushed to the scan) are
-reduced to one winning bar per ticker and day first (a grouped max that combines map-side, so a
-ticker delivered in every run does not skew the shuffle); only then are they joined to the
-per-security plan, a frame the size of the security dimension.
+Plan shape: vendor rows from the plan's earliest start date on (a bound pushed to the scan) are joined to
+the per-security plan, a frame the size of the security dimension, so that only rows inside their
+ticker's own window go on. These are reduced to one winning bar per ticker and day, by a grouped max that
+combines map-side, so a ticker delivered in every run does not skew the shuffle.
 """
 
 from __future__ import annotations
