@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.sampling import sample_keys, with_texts
+from equiscan.llm.workers import each
 from equiscan.session import pin
 
 STRIDE = 16  # words from one window to the next
@@ -253,7 +254,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
 
 
 def _search(index: Broadcast):
-    def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([index.value.find(t) for t in texts], dtype=object)
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from each(lambda texts: pd.Series([index.value.find(t) for t in texts], dtype=object), batches)
 
     return F.pandas_udf(find, FOUND)

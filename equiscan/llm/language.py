@@ -8,6 +8,7 @@ by backpropagation through time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.sampling import sample_keys, with_texts
+from equiscan.llm.workers import each
 
 SEGMENT = 128  # bytes read with one pair of states
 TOGETHER = 4096  # segments read at once
@@ -197,4 +199,7 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
             found.loc[known, "score"] = pooled.max(1)
         return found
 
-    return F.pandas_udf(label, "lang_pred string, score double")(text)
+    def label_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from each(label, batches)
+
+    return F.pandas_udf(label_all, "lang_pred string, score double")(text)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscan.llm.components import smallest_reachable
+from equiscan.llm.workers import each
 from equiscan.session import pin
 
 WORDS = 5
@@ -115,8 +116,7 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
 def _sets(batches: Iterator[pd.Series]) -> Iterator[Iterator[np.ndarray]]:
     """The shingle sets of each batch of a task's texts. What is kept of words goes with the task."""
     known = _WordHashes()
-    for texts in batches:
-        yield (shingle_set(t, known) for t in texts)
+    yield from each(lambda texts: (shingle_set(t, known) for t in texts), batches)
 
 
 def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equiscan.llm.workers import each
+
 #: The split pattern of byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -118,9 +120,8 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", ids:
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(sent.value)
-        for texts in batches:
-            yield pd.Series([tokenizer.encode(t) for t in texts], dtype=object)
-        tokenizer.known.clear()  # the worker process outlives the task
+        tokenizer.known.clear()  # of an earlier task
+        yield from each(lambda texts: pd.Series([tokenizer.encode(t) for t in texts], dtype=object), batches)
 
     return docs.withColumn(ids, F.pandas_udf(encode, "binary")(text))
 
@@ -130,8 +131,8 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids", te
     with open(vocabulary_file, encoding="utf-8") as f:
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def decode(column: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(sent.value)
-        return pd.Series([tokenizer.decode(i) for i in column], dtype=object)
+        yield from each(lambda column: pd.Series([tokenizer.decode(i) for i in column], dtype=object), batches)
 
     return docs.withColumn(text, F.pandas_udf(decode, "string")(ids))
