@@ -9,6 +9,7 @@ from equiscan.config import AuditConfig, RefreshConfig
 from equiscan.operators import reconcile
 from equiscan.operators.audit import delete_tickers
 from equiscan.operators.freshness import classify_freshness, last_bar_dates, newer_than_stored, plan_fetch
+from equiscan.operators.splits import on_todays_basis, with_splits
 from equiscan.plans import maintenance
 from equiscan.plans import refresh as plan
 from equiscan.schemas import BAR_COLUMNS
@@ -77,6 +78,17 @@ def store_refreshed_bars(spark: SparkSession, tables_dir: str, cfg: RefreshConfi
     return plan.store_after_refresh(load_bars(spark, tables_dir), refresh_bars(spark, tables_dir, cfg))
 
 
+def split_adjusted_bars(spark: SparkSession, tables_dir: str, cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
+    """The refreshed store on today's share basis; ``split_factor`` is what its prices were divided by."""
+    return on_todays_basis(refreshed_with_splits(spark, tables_dir, cfg))
+
+
+def refreshed_with_splits(spark: SparkSession, tables_dir: str, cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
+    """The refreshed store as it is, with the splits found in it."""
+    latest = _latest(_conform(_vendor(spark, tables_dir), distinct=False), deliveries=False)
+    return with_splits(store_refreshed_bars(spark, tables_dir, cfg), latest)
+
+
 def initial_load(spark: SparkSession, tables_dir: str, cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
     """First load of an empty store: every security is new."""
     empty = load_bars(spark, tables_dir).where(F.lit(False))

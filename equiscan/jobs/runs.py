@@ -22,7 +22,8 @@ from equiscan.operators.reconcile import needs_reload, reconcile_store
 from equiscan.jobs import scan as scan_jobs
 from equiscan.jobs import universe as universe_jobs
 from equiscan.operators.universe import build_universe, listing_candidates, listing_lines, rejected_listings
-from equiscan.plans import maintenance
+from equiscan.operators.splits import on_todays_basis, with_splits
+from equiscan.plans import backtest, maintenance
 from equiscan.plans import refresh as refresh_plan
 from equiscan.plans import scan as scan_plan
 from equiscan.schemas import SECURITIES, STORED_BARS
@@ -30,7 +31,7 @@ from equiscan.session import pin
 from equiscan.sources import load_bars, load_securities, read_table, table_path
 from equiscan.sources.lists import listed_tickers, read_ticker_list_file
 from equiscan.sources.profiles import parse_profiles
-from equiscan.sources.vendor import conform_vendor_bars
+from equiscan.sources.vendor import conform_vendor_bars, latest_vendor_bars
 
 
 def bars_path(store_dir: str) -> str:
@@ -197,6 +198,29 @@ def export_history(spark: SparkSession, store_dir: str, results_dir: str, cfg: S
     return sinks.write_text_files(scan_jobs.scan_watchlist_history(spark, store_dir, cfg), results_dir)
 
 
+def adjust_splits(spark: SparkSession, store_dir: str, landed_dir: str, cfg: RefreshConfig = RefreshConfig()) -> int:
+    """Refreshes the store and writes it on today's share basis as a new version. A rerun finds no split that
+    is not adjusted yet, so it changes no price and no volume."""
+    return sinks.replace_bars(on_todays_basis(_with_splits(spark, store_dir, landed_dir, cfg)), bars_path(store_dir))
+
+
+def _with_splits(spark: SparkSession, store_dir: str, landed_dir: str, cfg: RefreshConfig) -> DataFrame:
+    bars, vendor = load_bars(spark, store_dir), read_table(spark, landed_dir, "vendor_bars")
+    rows = refresh_plan.refresh_bars(bars, load_securities(spark, store_dir, ["ticker"]), vendor, cfg)
+    latest = latest_vendor_bars(conform_vendor_bars(vendor, distinct=False), deliveries=False)
+    return with_splits(refresh_plan.store_after_refresh(bars, rows), latest)
+
+
+def scan_without_splits(spark: SparkSession, store_dir: str, landed_dir: str, results_dir: str, cfg: ScanConfig = ScanConfig(),
+                        refresh_cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
+    """Screens the refreshed store on today's share basis, writes that scan's watchlist file (nothing when no
+    ticker is selected) and returns the picks that splits fake, hide or move. The store stays as it is."""
+    marked = _with_splits(spark, store_dir, landed_dir, refresh_cfg)
+    impact, adjusted = backtest.split_scan_impact(marked, load_securities(spark, store_dir), cfg)
+    sinks.write_watchlist(scan_plan.export_watchlist(adjusted, refresh_cfg.as_of), results_dir)
+    return impact
+
+
 def reconcile(spark: SparkSession, store_dir: str, landed_dir: str, list_path: str) -> DataFrame:
     """Compares the store with the vendor's latest values, writes the tickers that need a reload as a ticker
     list (nothing when there are none) and returns the report. Delete them and refresh to reload."""

@@ -192,12 +192,15 @@ def scan_parameter_grid(stages: ScanStages, cfg: ScanConfig = ScanConfig()) -> D
 # Backtest
 
 AHEAD = {"next_1m": 21, "next_3m": 63, "next_6m": 126}
+LATER_COLUMNS = [*AHEAD, "known_on"]
 
 
 def with_later_closes(bars: DataFrame) -> DataFrame:
-    """Adds to each bar the closes of the ticker's own 21st, 63rd and 126th bar after it."""
+    """Adds to each bar the closes of the ticker's own 21st, 63rd and 126th bar after it, and as
+    ``known_on`` the date of the 21st."""
     own = Window.partitionBy("ticker").orderBy("date")
-    return bars.withColumns({name: F.lead("close", n).over(own) for name, n in AHEAD.items()})
+    later = {name: F.lead("close", n).over(own) for name, n in AHEAD.items()}
+    return bars.withColumns(later | {"known_on": F.lead("date", AHEAD["next_1m"]).over(own)})
 
 
 def gain_until(later: str) -> Column:
@@ -211,7 +214,7 @@ def running_snapshot(panel: DataFrame) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("date")
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return panel.select(
-        "ticker", "date", *[c for c in AHEAD if c in panel.columns],
+        "ticker", "date", *[c for c in LATER_COLUMNS if c in panel.columns],
         *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in SNAPSHOT_COLUMNS],
         F.lead("date").over(w).alias("_next"),
     )
@@ -249,18 +252,23 @@ def scan_forward_returns(bars: DataFrame, securities: DataFrame, cfg: ScanConfig
                           *[gain_until(c).alias(c.replace("next", "return")) for c in AHEAD])
 
 
+def grid_picks(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
+    """The candidates of every grid setting on every trading date, whether they are ``picked``, what
+    they went on to gain over their own next 21 bars (``later_gain``) and that span's last date (``known_on``)."""
+    by = ["config", "scan_date"]
+    candidates = pin(grid_candidates(daily_snapshots(with_later_closes(bars), securities, cfg), cfg).select(
+        *by, "ticker", *GAIN_COLUMNS, gain_until("next_1m").alias("later_gain"), "known_on"))
+    return with_thresholds(candidates, gain_thresholds(candidates, cfg, by), by).select(
+        *by, "ticker", any_horizon().alias("picked"), "later_gain", "known_on")
+
+
 def grid_backtest(bars: DataFrame, securities: DataFrame, cfg: ScanConfig = ScanConfig()) -> DataFrame:
     """Each grid setting's picks over all trading dates, and what they and the candidates they were
     chosen from gained on average over the next 21 bars. One row per setting, also without picks."""
-    by = ["config", "scan_date"]
-    returned = gain_until("next_1m").alias("_return")
-    candidates = pin(grid_candidates(daily_snapshots(with_later_closes(bars), securities, cfg), cfg).select(
-        *by, "ticker", *GAIN_COLUMNS, returned))
-    picked = with_thresholds(candidates, gain_thresholds(candidates, cfg, by), by).withColumn("_picked", any_horizon())
-    gain = F.when(F.col("_picked"), F.col("_return"))
-    days = picked.groupBy(*by).agg(
-        F.count_if("_picked").alias("n"), F.count(gain).alias("n_gain"), F.sum(gain).alias("gain"),
-        F.count("_return").alias("n_all"), F.sum("_return").alias("all"))
+    gain = F.when(F.col("picked"), F.col("later_gain"))
+    days = grid_picks(bars, securities, cfg).groupBy("config", "scan_date").agg(
+        F.count_if("picked").alias("n"), F.count(gain).alias("n_gain"), F.sum(gain).alias("gain"),
+        F.count("later_gain").alias("n_all"), F.sum("later_gain").alias("all"))
     found = days.groupBy("config").agg(
         F.count_if(F.col("n") > 0).alias("scan_days"), F.sum("n").alias("picks"), F.sum("n_gain").alias("evaluated"),
         F.try_divide(F.sum("gain"), F.sum("n_gain")).alias("mean_return"),

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from equiscan.jobs import inspect, reference_sql, reference_sql_names, refresh, scan, store, streams, universe
+from equiscan.jobs import backtest, inspect, reference_sql, reference_sql_names, refresh, scan, store, streams, universe
 from tests.compare import duck, mismatches
 
-MODULES = [scan, inspect, store, refresh, universe, streams]
+MODULES = [scan, inspect, store, refresh, universe, streams, backtest]
 
 
 def job(name):
