@@ -140,23 +140,34 @@ class LanguageModel:
         return np.clip(pooled / np.maximum([[len(t)] for t in texts] or np.ones((0, 1)), 1), 0, 1)
 
 
-def train(texts: list[bytes], languages: list[str], size: int = 8, passes: int = 10, batch: int = 256,
+def pieces(text: str, most: int) -> list[bytes]:
+    """At most ``most`` segments of a text, evenly spread over it."""
+    data = text.encode()
+    found = -(-len(data) // SEGMENT)
+    taken = min(found, most)
+    return [data[i * found // taken * SEGMENT:][:SEGMENT] for i in range(taken)]
+
+
+def train(texts: list[list[bytes]], languages: list[str], size: int = 8, passes: int = 10, batch: int = 256,
           per_text: int = 4, seed: int = 0) -> LanguageModel:
-    """Trains on up to ``per_text`` segments of each text, evenly spread over it, with Adam."""
+    """Trains with Adam on texts given as :func:`pieces`. Each pass takes up to ``per_text`` other pieces of
+    each text, evenly spread over it."""
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     model = LanguageModel(names, *(Layer.drawn(size, len(names), rng) for _ in range(2)))
-    rows, filled, counts = segments(texts)
-    starts = np.cumsum(counts) - counts
-    chosen = [(s + i * c // min(c, per_text), names.index(name)) for s, c, name in
-              zip(starts, counts, languages, strict=True) for i in range(min(c, per_text))]
-    if not chosen:
+    rows, filled, _ = segments([p for text in texts for p in text])
+    counts = np.array([len(text) for text in texts])
+    taken = np.minimum(counts, per_text)
+    if not taken.any():
         return model
-    at, truth = map(np.array, zip(*chosen, strict=True))
+    starts, sizes, shares = (np.repeat(a, taken) for a in (np.cumsum(counts) - counts, counts, taken))
+    truth = np.repeat([names.index(name) for name in languages], taken)
+    turn = np.concatenate([np.arange(n) for n in taken])
     weights = [*model.forwards.arrays(), *model.backwards.arrays()]
     means, squares = ([np.zeros(w.shape) for w in weights] for _ in range(2))
-    step, steps = 0, passes * -(-len(at) // batch)
-    for _ in range(passes):
+    step, steps = 0, passes * -(-len(truth) // batch)
+    for at_pass in range(passes):
+        at = starts + (at_pass + turn * sizes // shares) % sizes
         order = rng.permutation(len(at))
         for first in range(0, len(order), batch):
             own = order[first:first + batch]
@@ -177,12 +188,15 @@ def train(texts: list[bytes], languages: list[str], size: int = 8, passes: int =
 
 
 def fit_languages(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: str = "text",
-                  per_language: int = 400) -> LanguageModel | None:
+                  per_language: int = 400, per_text: int = 40) -> LanguageModel | None:
     """Trains on at most ``per_language`` documents of each value of ``language``, nulls left out.
-    Without any there is no model."""
+    Without any there is no model. At most ``per_text`` pieces of a text, spread over all of it,
+    reach the driver."""
     marked = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, language)
-    rows = with_texts(docs, sample_keys(marked, per_language, key, [language]), key, text).orderBy(key).collect()
-    return train([r[text].encode() for r in rows], [r[language] for r in rows]) if rows else None
+    cut = F.pandas_udf(lambda texts: texts.map(lambda t: pieces(t, per_text)), "array<binary>")
+    rows = with_texts(docs, sample_keys(marked, per_language, key, [language]), key, text).select(
+        key, language, cut(text).alias("_pieces")).orderBy(key, "_pieces").collect()
+    return train([r["_pieces"] for r in rows], [r[language] for r in rows]) if rows else None
 
 
 def language_of(model: LanguageModel | None, text: Column) -> Column:
