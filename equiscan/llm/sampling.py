@@ -19,7 +19,9 @@ def sample_keys(rows: DataFrame, size: int, key: str = "doc_id", by: Sequence[st
     place = F.col("_draw") / 2.0**64 + 0.5  # from 0 to 1
     if by:
         counts = drawn.groupBy(*by).agg(F.count("*").alias("_of"))
-        drawn = drawn.join(counts, list(by)).where(place * F.col("_of") <= enough).drop("_of")
+        # A row per value of ``by``, of which a model keeps far more than a count. Broadcast, it filters
+        # the keys before they are moved.
+        drawn = drawn.join(F.broadcast(counts), list(by)).where(place * F.col("_of") <= enough).drop("_of")
     else:
         drawn = drawn.where(place * drawn.count() <= enough)
         return drawn.orderBy("_draw", key).limit(size).drop("_draw")
