@@ -102,8 +102,7 @@ def refresh_summary(spark: SparkSession, tables_dir: str, cfg: RefreshConfig = R
 
 def refresh_dropped_rows(spark: SparkSession, tables_dir: str, cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
     """Vendor rows the refresh does not append, with the reason."""
-    secs = load_securities(spark, tables_dir, ["ticker"])
-    return plan.refresh_dropped_rows(_stages(spark, tables_dir, cfg), _vendor(spark, tables_dir), secs, cfg)
+    return plan.refresh_dropped_rows(_stages(spark, tables_dir, cfg), _vendor(spark, tables_dir), cfg)
 
 
 def refresh_after_repair(spark: SparkSession, tables_dir: str, audit: AuditConfig = AuditConfig(),

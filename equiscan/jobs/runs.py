@@ -84,7 +84,7 @@ def write_dropped_rows(spark: SparkSession, store_dir: str, landed_dir: str, out
     secs = load_securities(spark, store_dir, ["ticker"])
     vendor = read_table(spark, landed_dir, "vendor_bars")
     stages = refresh_plan.refresh_stages(bars, secs, vendor, cfg)
-    return sinks.write_table(refresh_plan.refresh_dropped_rows(stages, vendor, secs, cfg), out_path)
+    return sinks.write_table(refresh_plan.refresh_dropped_rows(stages, vendor, cfg), out_path)
 
 
 def audit(spark: SparkSession, store_dir: str, list_path: str, cfg: AuditConfig = AuditConfig()) -> DataFrame:

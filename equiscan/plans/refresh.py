@@ -81,29 +81,27 @@ def refresh_summary(stages: RefreshStages) -> DataFrame:
     ).select("status", *[F.col(c).cast("bigint").alias(c) for c in ("tickers", "tickers_with_rows", "rows")])
 
 
-def refresh_dropped_rows(stages: RefreshStages, vendor: DataFrame, securities: DataFrame,
-                         cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
+def refresh_dropped_rows(stages: RefreshStages, vendor: DataFrame, cfg: RefreshConfig = RefreshConfig()) -> DataFrame:
     """Every distinct vendor row (request, ticker, day) that the refresh does not append, with the
     first reason that applies: ``not_listed``, ``no_open``, ``current``, ``out_of_window`` or
-    ``superseded``."""
+    ``superseded``.
+
+    Vendor rows are shuffled by their whole key, once for dropping copies and for leaving out the appended
+    rows, so a ticker delivered in every run is spread. What is known of a ticker is one small row.
+    """
+    key = ["request_id", "ticker", "date"]
     rows = (vendor.select("request_id", "fetched_at", "ticker", F.to_date("bar_time").alias("date"),
                           has_open().alias("_has_open"))
-            .dropDuplicates(["request_id", "ticker", "date"]))
-    listed = securities.select("ticker").distinct().withColumn("_listed", F.lit(True))
-    status = stages.freshness.select("ticker", "status").join(
-        stages.plan.select("ticker", "start_date"), "ticker", "left")
-    winners = stages.rows.select("ticker", "date", F.col("request_id").alias("_won"))
-    t = (rows.join(listed, "ticker", "left").join(status, "ticker", "left")
-         .join(winners, ["ticker", "date"], "left"))
-    in_window = (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.lit(cfg.as_of))
-    reason = (F.when(F.col("_listed").isNull(), F.lit("not_listed"))
+            .dropDuplicates(key).join(stages.rows.select(*key), key, "left_anti"))
+    starts = stages.plan.select("ticker", "start_date")
+    known = stages.freshness.select("ticker", "status").join(starts, "ticker", "left")
+    in_window = F.col("date").between(F.col("start_date"), F.lit(cfg.as_of))
+    reason = (F.when(F.col("status").isNull(), F.lit("not_listed"))
               .when(~F.col("_has_open"), F.lit("no_open"))
               .when(F.col("status") == CURRENT, F.lit("current"))
-              .when(~F.coalesce(in_window, F.lit(False)), F.lit("out_of_window"))
-              .when(F.col("_won") == F.col("request_id"), F.lit(None))
+              .when(~in_window, F.lit("out_of_window"))
               .otherwise(F.lit("superseded")))
-    return t.select("request_id", "fetched_at", "ticker", "date", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    return rows.join(known, "ticker", "left").select("request_id", "fetched_at", "ticker", "date", reason.alias("reason"))
 
 
 def check_append_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
