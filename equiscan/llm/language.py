@@ -8,6 +8,7 @@ by backpropagation through time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from equiscan.llm.sampling import sample_keys, with_texts
 from equiscan.llm.workers import each
 
 SEGMENT = 128  # bytes read with one pair of states
+STRETCH = 32  # bytes that get one label when shares are measured
 TOGETHER = 4096  # segments read at once
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -125,14 +127,20 @@ class LanguageModel:
         self.backwards.run(data[::-1], scores[::-1], keep and keep[1])
         return _softmax(scores)
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """The languages' mean probabilities over all bytes of each text; zeros for an empty one."""
+    def probabilities(self, texts: list[bytes], labels: bool = False) -> np.ndarray:
+        """The languages' mean probabilities over all bytes of each text; zeros for an empty one. With
+        ``labels`` all bytes of a stretch count fully for the language most probable there, which gives shares."""
         rows, filled, counts = segments(texts)
         sums = np.zeros((len(rows) + 1, len(self.languages)))
         for at in range(0, len(rows), TOGETHER):
             part = slice(at, min(at + TOGETHER, len(rows)))
             found = self.label_bytes(rows[part])
-            found *= (np.arange(SEGMENT)[:, None] < filled[part])[:, :, None]
+            within = (np.arange(SEGMENT)[:, None] < filled[part])[:, :, None]
+            found *= within
+            if labels:
+                stretches = found.reshape(-1, STRETCH, *found.shape[1:]).sum(1)
+                first = np.eye(found.shape[2], dtype=np.float32)[stretches.argmax(2)]
+                found = first.repeat(STRETCH, 0) * within
             sums[part] = found.sum(0)
         ends = np.concatenate([[0], np.cumsum(counts)])
         totals = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums[:-1], 0)])
@@ -148,6 +156,18 @@ def pieces(text: str, most: int) -> list[bytes]:
     return [data[i * found // taken * SEGMENT:][:SEGMENT] for i in range(taken)]
 
 
+def scrambled(count: int, seed: int = 0) -> list[bytes]:
+    """Segments of random letters, digits and signs with a few spaces, as encoded data and keyboard
+    noise have them. A network that learns them as :data:`UNKNOWN` can reject a text."""
+    rng = np.random.default_rng(seed)
+    signs = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
+    drawn = signs[rng.integers(0, len(signs), (count, SEGMENT))]
+    lower = np.arange(count) % 2 == 1  # every other one has small letters and spaces only
+    drawn[lower] = rng.integers(97, 123, (int(lower.sum()), SEGMENT), np.uint8)
+    drawn[lower[:, None] & (rng.random(drawn.shape) < 0.12)] = 32
+    return [row.tobytes() for row in drawn]
+
+
 def train(texts: list[list[bytes]], languages: list[str], size: int = 8, passes: int = 10, batch: int = 256,
           per_text: int = 4, seed: int = 0) -> LanguageModel:
     """Trains with Adam on texts given as :func:`pieces`. Each pass takes up to ``per_text`` other pieces of
@@ -188,27 +208,41 @@ def train(texts: list[list[bytes]], languages: list[str], size: int = 8, passes:
 
 
 def fit_languages(docs: DataFrame, language: str = "lang", key: str = "doc_id", text: str = "text",
-                  per_language: int = 400, per_text: int = 40) -> LanguageModel | None:
+                  per_language: int = 400, per_text: int = 40, junk: bool = False) -> LanguageModel | None:
     """Trains on at most ``per_language`` documents of each value of ``language``, nulls left out.
     Without any there is no model. At most ``per_text`` pieces of a text, spread over all of it,
-    reach the driver."""
+    reach the driver. With ``junk`` the network also learns :func:`scrambled` segments as ``und``, three for
+    each document of the largest language."""
     marked = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, language)
     cut = F.pandas_udf(lambda texts: texts.map(lambda t: pieces(t, per_text)), "array<binary>")
     rows = with_texts(docs, sample_keys(marked, per_language, key, [language]), key, text).select(
         key, language, cut(text).alias("_pieces")).orderBy(key, "_pieces").collect()
-    return train([r["_pieces"] for r in rows], [r[language] for r in rows]) if rows else None
+    if not rows:
+        return None
+    texts, names = [r["_pieces"] for r in rows], [r[language] for r in rows]
+    more = scrambled(3 * max(Counter(names).values())) if junk else []
+    return train([*texts, *([segment] for segment in more)], [*names, *[UNKNOWN] * len(more)])
+
+
+def _with_letters(texts: pd.Series) -> list[bool]:
+    return [t is not None and _LETTER.search(t) is not None for t in texts]
 
 
-def language_of(model: LanguageModel | None, text: Column) -> Column:
+def language_of(model: LanguageModel | None, text: Column, reject: float = 0.8) -> Column:
     """A struct of ``lang_pred`` and ``score``, its mean probability over all bytes of the text.
 
-    Texts that are null or hold no letter are ``und`` with score 0, as are all texts without a model.
+    Texts that are null or hold no letter are ``und`` with score 0, as are all texts without a model. A network
+    that has learned ``und`` gives it to texts where its mean probability is at least ``reject``; others get the
+    best language, as a short or unusual text is no junk.
     """
     def label(texts: pd.Series) -> pd.DataFrame:
-        known = [model is not None and t is not None and _LETTER.search(t) is not None for t in texts]
+        known = _with_letters(texts) if model else [False] * len(texts)
         found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(texts)))
         if any(known):
             pooled = model.probabilities([t.encode() for t, k in zip(texts, known, strict=True) if k])
+            if UNKNOWN in model.languages and len(model.languages) > 1:
+                junk = pooled[:, model.languages.index(UNKNOWN)]
+                junk[junk < reject] = 0
             found.loc[known, "lang_pred"] = [model.languages[i] for i in pooled.argmax(1)]
             found.loc[known, "score"] = pooled.max(1)
         return found
@@ -217,3 +251,23 @@ def language_of(model: LanguageModel | None, text: Column) -> Column:
         yield from each(label, batches)
 
     return F.pandas_udf(label_all, "lang_pred string, score double")(text)
+
+
+def language_shares(model: LanguageModel | None, text: Column, least: float = 0.1) -> Column:
+    """An array of (``lang``, ``share``), the largest share first: which part of a text's bytes is in each
+    language. Languages below ``least`` are left out, as single words of them are often shared with others,
+    and so is ``und``. Null texts, texts without letters and all texts without a model have none."""
+    def share(texts: pd.Series) -> pd.Series:
+        found = pd.Series([[] for _ in texts], dtype=object)
+        known = np.flatnonzero(_with_letters(texts)) if model else []
+        if len(known):
+            parts = model.probabilities([texts.iloc[i].encode() for i in known], labels=True)
+            for i, own in zip(known, parts, strict=True):
+                found[i] = [{"lang": model.languages[k], "share": float(own[k])} for k in np.argsort(-own, kind="stable")
+                            if own[k] >= least and model.languages[k] != UNKNOWN]
+        return found
+
+    def share_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from each(share, batches)
+
+    return F.pandas_udf(share_all, "array<struct<lang:string,share:double>>")(text)

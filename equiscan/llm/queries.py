@@ -115,6 +115,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.*")
 
 
+def mixed_language_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold several languages: one row per document and language, with its share of the text."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    shares = language.language_shares(language.fit_languages(docs, junk=True), F.col("text"))
+    return docs.select("doc_id", shares.alias("found")).where(F.size("found") > 1).select(
+        "doc_id", F.explode("found").alias("found")).select("doc_id", "found.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learned without the labels of the held-out third."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
