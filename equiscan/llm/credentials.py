@@ -1,8 +1,8 @@
 """Finds credentials in texts by exact patterns and by tests of randomness.
 
 Three patterns find what has a fixed form: assigned passwords and tokens, access key ids and long
-hexadecimal strings. Any other long token that mixes letters and digits may be key material. Its
-encoding (hexadecimal, base32 or base64) is inferred from its characters, and three tests ask
+hexadecimal strings. Any other long token that mixes letters and digits, or small and capital letters as
+no word does, may be key material. Its encoding (hexadecimal, base32, letters or base64) is inferred from its characters, and three tests ask
 whether it could be random bytes in that encoding: chi-squared uniformity over the alphabet, the
 number of runs above and below the middle of the alphabet, and the correlation of neighbours.
 
@@ -20,7 +20,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equiscan.llm.spans import has_any, has_digit, masked, match_spans, merged, tagged, without_overlaps
+from equiscan.llm.spans import has_any, masked, match_spans, merged, tagged, without_overlaps
 
 KINDS = ("assign", "access", "hex")
 
@@ -29,12 +29,23 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 
-_TOKEN = "A-Za-z0-9+/_="
-CANDIDATE = rf"(?<![{_TOKEN}-])(?=[{_TOKEN}-]*?[0-9])(?=[{_TOKEN}-]*?[A-Za-z])[{_TOKEN}-]{{20,}}+"
+def _candidate(signs: str) -> str:
+    """20 or more of ``signs`` that mix letters with digits, or letters only in an order of cases that words and
+    joined words do not have."""
+    digits = rf"(?=[{signs}]*?[0-9])(?=[{signs}]*?[A-Za-z])"
+    letters = rf"(?=[A-Za-z]*?[a-z][A-Z])(?=[A-Za-z]*?[A-Z][A-Z])(?=[A-Za-z]++(?![{signs}]))"
+    return rf"(?:{digits}|{letters})[{signs}]{{20,}}+"
+
+
+# A slash is a sign of base64, but in addresses and paths it parts names. Behind a dot or a slash a token has none.
+_NAME = "A-Za-z0-9+_=-"
+_TOKEN = "/" + _NAME
+CANDIDATE = rf"(?<![.{_TOKEN}])(?!/){_candidate(_TOKEN)}|(?<=[./]){_candidate(_NAME)}"
 
 #: Alphabets in the order in which a token is tried against them, with its case and its signs
 #: brought to the form used here.
 ALPHABETS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+             "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"}
 
 GRID = 20  # p-values are told apart to a twentieth of a power of ten
@@ -71,6 +82,7 @@ def randomness(token: Column) -> Column:
     plain = F.translate(F.regexp_replace(token, "=+$", ""), "-_", "+/")
     alphabet = (F.when(F.regexp_like(plain, F.lit("^(?:[0-9a-f]+|[0-9A-F]+)$")), ALPHABETS["hex"])
                 .when(F.regexp_like(plain, F.lit("^[A-Z2-7]+$")), ALPHABETS["base32"])
+                .when(F.regexp_like(plain, F.lit("^[A-Za-z]+$")), ALPHABETS["letters"])
                 .otherwise(ALPHABETS["base64"]))
 
     def tests(x: Column) -> Column:
@@ -113,7 +125,8 @@ def _describe(_gap: Column, match: Column) -> dict[str, Column]:
 
 def candidate_spans(text: Column) -> Column:
     """Long mixed tokens with their class of lengths and the grid place of their p-value."""
-    return match_spans(text, CANDIDATE, None, _describe, "lengths:int,rank:int", has_digit(text))
+    return match_spans(text, CANDIDATE, None, _describe, "lengths:int,rank:int",
+                       F.coalesce(F.regexp_like(text, F.lit(rf"[{_TOKEN}]{{20}}")), F.lit(False)))
 
 
 def fixed_spans(text: Column) -> Column:
