@@ -5,8 +5,9 @@ import datetime as dt
 
 import pytest
 
-from equiscan.jobs import inspect, refresh, scan, store, universe
+from equiscan.jobs import inspect, refresh, runs, scan, store, universe
 from equiscan.operators.quality import validate_securities
+from equiscan.store import read
 
 BARS = "ticker string, date string, open double, high double, low double, close double, volume bigint"
 SECURITIES = "ticker string, exchange string, asset_class string, sector string, industry string"
@@ -148,6 +149,11 @@ def test_every_vendor_row_is_appended_or_has_a_reason(spark, landed):
         ("FRESH", 7, None), ("STAL", 6, 6.0)]
 
 
+def test_dropped_rows_are_written_as_a_table(spark, landed, tmp_path):
+    runs.write_dropped_rows(spark, landed, landed, f"{tmp_path}/dropped")
+    assert found(read(spark, f"{tmp_path}/dropped")) == found(refresh.refresh_dropped_rows(spark, landed))
+
+
 def test_refresh_is_summed_up_per_status(spark, landed):
     assert found(refresh.refresh_summary(spark, landed)) == [("current", 1, 0, 0), ("new", 3, 1, 1), ("stale", 1, 1, 1)]
 
