@@ -1,8 +1,9 @@
 """Drops documents whose text statistics are unusual, found by an isolation forest.
 
-Every tree splits a small sample of documents at random features and values until they stand
-alone. Unusual documents are alone after few splits, so a short mean path over the trees marks
-them. How short is too short is calibrated on labelled documents.
+Every tree splits a few documents of its own, drawn from all, at random features and values until
+they stand alone. Unusual documents are alone after few splits, so a short mean path over the trees
+marks them. With more documents in a tree, unusual ones that are alike would hide one another. How
+short is too short is calibrated on all labelled documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equiscan.llm.sampling import sample_keys, with_texts
+from equiscan.llm.sampling import sample_keys
 from equiscan.llm.text_stats import COLUMNS, shares, stats_frame
+from equiscan.session import pin
+
+TREES, OWN = 100, 256  # documents that a tree splits
+STEPS = 1024  # borders tried between two path lengths that differ by 1
 
 _DDL = ",".join(f"{c} long" for c in COLUMNS)
 
@@ -48,7 +53,7 @@ def _expected(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def fit_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 0) -> Forest:
+def fit_forest(rows: np.ndarray, trees: int = TREES, sample: int = OWN, seed: int = 0) -> Forest:
     """A forest over ``rows`` (documents by features), each tree on ``sample`` of them. Trees share rows
     only where there are too few for all."""
     rng = np.random.default_rng(seed)
@@ -84,17 +89,20 @@ class AnomalyModel:
     shortest: float
 
 
-def calibrate(lengths: np.ndarray, good: np.ndarray, lost: float) -> float:
+def calibrate(tried: DataFrame, lost: float) -> float:
     """The path length that best tells good documents from bad ones, by the sum of both shares
-    judged right, among those that drop at most a share ``lost`` of the good ones."""
-    if not good.any():
+    judged right, among those that drop at most a share ``lost`` of the good ones. ``tried`` has a
+    ``path_length`` and whether the document is ``good``."""
+    step = F.floor(F.col("path_length") * STEPS).alias("step")
+    counts = tried.groupBy(step).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    counts = counts.orderBy("step").toPandas()
+    good, bad = counts["good"].sum(), counts["bad"].sum()
+    if not good:
         return -np.inf
-    limit = np.quantile(lengths[good], lost, method="lower")
-    if good.all():
-        return float(limit)
-    cuts = np.unique(np.append(lengths[lengths <= limit], limit))
-    gain = [(lengths[~good] < c).mean() - (lengths[good] < c).mean() for c in cuts]
-    return float(cuts[int(np.argmax(gain))])
+    dropped = (counts[["good", "bad"]].cumsum() - counts[["good", "bad"]]) / [good, max(bad, 1)]
+    allowed = dropped[dropped["good"] <= lost]
+    best = (allowed["bad"] - allowed["good"]).idxmax() if bad else allowed.index[-1]
+    return float(counts["step"][best] / STEPS)
 
 
 def fails_base(stats):
@@ -103,23 +111,28 @@ def fails_base(stats):
     return (stats["n_words"] < 50) | (100 * stats["n_repeat_words"] > 50 * stats["n_words"])
 
 
+def _lengths(forest: Forest):
+    def measure(stats: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest.path_lengths(shares(stats)))
+
+    return F.pandas_udf(measure, "double")
+
+
 def fit_anomalies(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id",
-                  text: str = "text", sample: int = 25600, labelled: int = 16384, lost: float = 0.02) -> AnomalyModel:
-    """Fits the forest on at most ``sample`` documents and calibrates it on at most ``labelled``
-    ones with a label (1 for good), as far as they pass the base rules. Without such documents
-    nothing is unusual. The order in which the tables are stored does not matter."""
-    stats = F.pandas_udf(stats_frame, _DDL)
-    drawn = sample_keys(docs.select(key), sample, key).withColumn("_good", F.lit(None).cast("int"))
-    marked = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_good"))
-    both = drawn.unionByName(sample_keys(marked, labelled, key))
-    rows = with_texts(docs, both, key, text).select(key, "_good", stats(text).alias("s")).select(
-        key, "_good", "s.*").toPandas().sort_values([key, *COLUMNS], ignore_index=True)
-    known = rows["_good"].notna()
-    if known.all():
+                  text: str = "text", lost: float = 0.02) -> AnomalyModel:
+    """Fits the forest, each tree on documents of its own, and calibrates it on all documents with a
+    label (1 for good), as far as they pass the base rules. Without such documents nothing is unusual.
+    The order in which the tables are stored does not matter."""
+    measured = F.pandas_udf(stats_frame, _DDL)(text)
+    stats = pin(docs.select(key, measured.alias("s")).select(key, "s.*"))
+    split = sample_keys(stats, TREES * OWN, key).toPandas().sort_values([key, *COLUMNS], ignore_index=True)
+    if split.empty:
         return AnomalyModel(fit_forest(np.zeros((1, 1)), 1), -np.inf)
-    forest = fit_forest(shares(rows[~known]))
-    tried = rows[known & ~fails_base(rows)]
-    return AnomalyModel(forest, calibrate(forest.path_lengths(shares(tried)), (tried["_good"] == 1).to_numpy(), lost))
+    forest = fit_forest(shares(split))
+    marked = labels.where(F.col(label).isNotNull()).select(key, (F.col(label).cast("int") == 1).alias("good"))
+    tried = stats.where(~fails_base(stats)).join(marked, key).select(
+        "good", _lengths(forest)(F.struct(*COLUMNS)).alias("path_length"))
+    return AnomalyModel(forest, calibrate(tried, lost))
 
 
 def judged_stats(model: AnomalyModel, text: Column) -> Column:

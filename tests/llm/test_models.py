@@ -72,6 +72,17 @@ def test_unusual_documents_are_dropped_and_usual_ones_kept(labelled, documents):
     assert len(odd) == len(ODD) and all(r.base_failed and not r.kept for r in odd)
 
 
+def test_every_labelled_document_counts_for_what_is_unusual(spark):
+    """A rare kind of good documents comes last in the order in which documents are drawn."""
+    rng = random.Random(13)
+    usual, rare = prose(rng), junk(rng)
+    order = spark.range(20_000).orderBy(F.xxhash64(F.lit("sample"), "id")).toPandas()["id"].tolist()
+    docs = spark.createDataFrame([(d, rare if i >= 17_000 else usual, 1) for i, d in enumerate(order)],
+                                 "doc_id long, text string, quality int")
+    judged = anomaly.judge_documents(docs, anomaly.fit_anomalies(docs, docs))
+    assert judged.where("kept").count() >= 0.98 * 20_000
+
+
 def test_without_labels_nothing_is_unusual(labelled):
     model = anomaly.fit_anomalies(labelled, labelled.limit(0))
     assert anomaly.judge_documents(labelled, model).where("not kept and not base_failed").count() == 0
