@@ -96,6 +96,17 @@ def test_preferences_rank_held_out_documents(labelled, documents):
     assert all(0 <= r.s <= 1 for r in odd) and odd[0].s == odd[1].s
 
 
+def test_every_labelled_document_counts_for_quality(spark):
+    """A second kind of bad documents comes last in the order in which documents are drawn."""
+    rng = random.Random(14)
+    good, bad, shouted = prose(rng), junk(rng), prose(rng).upper()
+    order = spark.range(20_000).orderBy(F.xxhash64(F.lit("sample"), "id")).toPandas()["id"].tolist()
+    docs = spark.createDataFrame([(d, shouted if i >= 17_000 else bad if i % 5 == 0 else good, int(i < 17_000 and i % 5 > 0))
+                                  for i, d in enumerate(order)], "doc_id long, text string, quality int")
+    found = preference.fit_quality(docs, docs).scores(pd.Series([good, bad, shouted]))
+    assert found[0] >= 0.5 and max(found[1:]) < 0.5
+
+
 def test_labels_of_one_kind_give_that_label():
     texts = pd.Series(["a b", "c"])
     x = preference.features(texts)
