@@ -7,8 +7,9 @@ differ. Windows close to an item are candidates. The longest common subsequence
 decides, and for a paraphrase also whether the item's answer is there. An item longer than a window
 is cut into passages; a window close to one of them makes the whole item a candidate.
 
-Word statistics cover all documents. The decomposition is fitted on the benchmark and a bounded
-sample of documents; every window of every document is searched. Benchmarks are taken in blocks of
+Word statistics and the decomposition cover all documents, and every window of every document is
+searched. As a window can hold more than the item, it also is a candidate if it reaches far enough in
+the item's direction, whatever else is in it. Benchmarks are taken in blocks of
 ``items_at_once`` passages, so that what a task holds is bounded.
 """
 
@@ -24,7 +25,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equiscan.llm.sampling import sample_keys, with_texts
 from equiscan.llm.workers import each
 from equiscan.session import pin
 
@@ -35,7 +35,10 @@ COMMON = 0.01  # words in a larger share of the documents say little about a pas
 FEW = 10  # unless these are so few documents
 ALWAYS = 5  # but so many of a passage's rarest words always count
 DIMENSIONS = 128
-CLOSE = 0.6  # cosine from which an item is a candidate
+CLOSE = 0.6  # cosine from which an item is a candidate,
+PARTLY, HELD = 0.1, 0.8  # or less, if the window reaches such a share of the item's length in its direction
+OWN = 0.3  # what the benchmark weighs in the decomposition, as a share of the documents
+CHUNK = 8192  # telling words that are multiplied at once
 TELLING = 0.4  # share of a passage's telling words that a window needs
 COPIED, REWORDED = 0.8, 0.6  # shares of an item's words in common order
 FOUND = "array<struct<item_id:long,start:int,end:int,share:double>>"
@@ -72,8 +75,8 @@ class Index:
     """``words`` numbers the benchmark's words; ``places`` has their weighted places in the latent
     space, zeros for common ones; ``items`` the items' ids and word numbers, ``answers`` the number
     of words at the end that are the answer. ``passages`` has each passage's item, start and end
-    there, ``vectors`` their unit vectors, and ``needed`` the number of telling words that a window
-    must have."""
+    there, ``vectors`` their unit vectors, ``lengths`` the lengths before, and ``needed`` the number of
+    telling words that a window must have."""
 
     words: dict[bytes, int]
     places: np.ndarray
@@ -81,6 +84,7 @@ class Index:
     answers: list[int]
     passages: list[tuple[int, int, int]]
     vectors: np.ndarray
+    lengths: np.ndarray
     needed: np.ndarray
 
     def find(self, text: str | None) -> list[tuple[int, int, int, float]]:
@@ -100,7 +104,8 @@ class Index:
             windows = sum(sums[i:len(sums) - size + 1 + i] for i in range(size))
             own = sum(amounts[i:len(sums) - size + 1 + i] for i in range(size))
             filled = np.flatnonzero(own >= self.needed.min())
-            near = windows[filled] @ self.vectors.T >= CLOSE * np.linalg.norm(windows[filled], axis=1, keepdims=True)
+            norms = np.linalg.norm(windows[filled], axis=1, keepdims=True)
+            near = windows[filled] @ self.vectors.T >= np.minimum(CLOSE * norms, np.maximum(PARTLY * norms, HELD * self.lengths))
             near &= own[filled, None] >= self.needed
             for at, passage in zip(*np.nonzero(near), strict=True):
                 start = (int(filled[at]) - max(WINDOWS)) * STRIDE
@@ -150,34 +155,54 @@ def count_documents(docs: DataFrame, words: dict[bytes, int], text: str) -> tupl
     return total[:-1], int(total[-1])
 
 
-def latent_places(passages: DataFrame, words: dict[bytes, int], weights: np.ndarray, text: str,
-                  dimensions: int = DIMENSIONS, seed: int = 0) -> np.ndarray:
-    """The words' leading singular directions over windows of ``passages``, by the randomised
-    method: random directions are multiplied by the matrix and its transpose, made orthogonal, and
-    again. Tasks multiply their own rows; only products the size of the vocabulary are added up."""
+def telling_words(texts: DataFrame, words: dict[bytes, int], weights: np.ndarray, text: str) -> DataFrame:
+    """The numbers of the words with a weight in all texts, and where each window begins among them, in rows
+    of about :data:`CHUNK` words."""
     width = max(WINDOWS) * STRIDE
 
+    def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, begins, size = [], [], 0
+        for t in (t for frame in frames for t in frame[text]):
+            own = numbered(words, t)
+            at = np.flatnonzero((own >= 0) & (weights[own] > 0))
+            if len(at):
+                held.append(own[at])
+                begins.append(np.unique(at // width, return_index=True)[1] + size)
+                size += len(at)
+            if size >= CHUNK:
+                yield packed(held, begins)
+                held, begins, size = [], [], 0
+        if size:
+            yield packed(held, begins)
+
+    def packed(*parts: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame([[np.concatenate(p).astype(np.int32).tobytes() for p in parts]], columns=["word", "begin"])
+
+    return texts.select(text).mapInPandas(collect, "word binary, begin binary")
+
+
+def latent_places(told: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS, seed: int = 0) -> np.ndarray:
+    """The words' leading singular directions over all windows (of :func:`telling_words`, each
+    counted ``times``), by the randomised method: random directions are multiplied by the matrix and its transpose, made orthogonal, and
+    again. Tasks multiply their own rows; only products the size of the vocabulary are added up."""
     def product(directions: np.ndarray) -> np.ndarray:
-        sent = passages.sparkSession.sparkContext.broadcast(directions)
+        sent = told.sparkSession.sparkContext.broadcast(directions * weights[:, None])
 
         def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             q, total = sent.value, np.zeros(sent.value.shape)
-            for t in (t for frame in frames for t in frame[text]):
-                own = numbered(words, t)
-                at = np.flatnonzero((own >= 0) & (weights[own] > 0))
-                if len(at):
-                    rows = at // width
-                    first = np.unique(rows, return_index=True)[1]
-                    weighted = q[own[at]] * weights[own[at], None]
-                    sums = np.repeat(np.add.reduceat(weighted, first, axis=0), np.diff([*first, len(at)]), axis=0)
-                    np.add.at(total, own[at], sums * weights[own[at], None])
-            yield pd.DataFrame({"part": [total.astype(np.float32).tobytes()]})
-
-        parts = passages.select(text).mapInPandas(multiply, "part binary").toLocalIterator()
+            for row in (row for frame in frames for row in frame.itertuples()):
+                own, first = np.frombuffer(row.word, np.int32), np.frombuffer(row.begin, np.int32)
+                sums = np.repeat(np.add.reduceat(q[own], first, axis=0), np.diff([*first, len(own)]), axis=0)
+                order = np.argsort(own, kind="stable")
+                present, start = np.unique(own[order], return_index=True)
+                total[present] += row.times * np.add.reduceat(sums[order], start, axis=0)
+            yield pd.DataFrame({"part": [(total * weights[:, None]).astype(np.float32).tobytes()]})
+
+        parts = told.mapInPandas(multiply, "part binary").toLocalIterator(prefetchPartitions=True)
         return sum((np.frombuffer(p[0], np.float32).reshape(directions.shape) for p in parts), np.zeros(directions.shape))
 
-    size = min(dimensions + 8, len(words))
-    directions = np.random.default_rng(seed).standard_normal((len(words), size))
+    size = min(dimensions + 8, len(weights))
+    directions = np.random.default_rng(seed).standard_normal((len(weights), size))
     for _ in range(2):
         directions = np.linalg.qr(product(directions))[0]
     values, turned = np.linalg.eigh(directions.T @ product(directions))
@@ -204,8 +229,7 @@ def _answer_length(text: str) -> int:
     return len(plain_words(sentences[-1]))
 
 
-def build_index(docs: DataFrame, items: Sequence[tuple[int, str]], text: str = "text", key: str = "doc_id",
-                sample: int = 4096) -> Index:
+def build_index(docs: DataFrame, items: Sequence[tuple[int, str]], text: str = "text") -> Index:
     """An index of benchmark items, given as (id, text). Items without words are left out."""
     kept = [(i, t) for i, t in items if i is not None and plain_words(t)]
     words: dict[bytes, int] = {}
@@ -215,14 +239,16 @@ def build_index(docs: DataFrame, items: Sequence[tuple[int, str]], text: str = "
     parts = [numbers[i][1][start:end] for i, start, end in passages_at]
     weights = word_weights(found, total, parts)
     spark = docs.sparkSession
-    drawn = with_texts(docs, sample_keys(docs.select(key), sample, key), key, text).select(text)
-    own = spark.createDataFrame([(t,) for _, t in kept], f"`{text}` string")
-    passages = pin(drawn.union(own).repartition(8))
-    places = (latent_places(passages, words, weights, text) * weights[:, None]).astype(np.float32)
+    own = spark.createDataFrame([(t,) for _, t in kept], f"`{text}` string").coalesce(1)
+    times = F.lit(max(1.0, OWN * total / max(len(kept), 1)))  # else many documents would outweigh the benchmark
+    told = pin(telling_words(docs, words, weights, text).withColumn("times", F.lit(1.0)).union(
+        telling_words(own, words, weights, text).withColumn("times", times)).repartition(8))
+    places = (latent_places(told, weights) * weights[:, None]).astype(np.float32)
     vectors = np.array([places[n].sum(0) for n in parts])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    vectors /= lengths[:, None]
     needed = np.array([max(1, int(TELLING * (weights[n] > 0).sum())) for n in parts])
-    return Index(words, places, numbers, [_answer_length(t) for _, t in kept], passages_at, vectors, needed)
+    return Index(words, places, numbers, [_answer_length(t) for _, t in kept], passages_at, vectors, lengths, needed)
 
 
 def _blocks(rows: Iterator[tuple[int, str]], size: int) -> Iterator[list[tuple[int, str]]]:
@@ -240,7 +266,7 @@ def _blocks(rows: Iterator[tuple[int, str]], size: int) -> Iterator[list[tuple[i
         yield block
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
+def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                   item: str = "item_id", item_text: str = "text", items_at_once: int = 2000) -> Column:
     """An array of the benchmark items found in a text of ``docs``: item id, first word, end and the
     share of the item's words found in order. Null and empty texts hold none, and items without an
@@ -248,7 +274,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key
     rows = ((r[0], r[1]) for r in benchmark.select(F.col(item).cast("long"), item_text).toLocalIterator())
     found = [F.array().cast(FOUND)]
     for block in _blocks(rows, items_at_once):
-        sent = docs.sparkSession.sparkContext.broadcast(build_index(docs, block, text, key))
+        sent = docs.sparkSession.sparkContext.broadcast(build_index(docs, block, text))
         found.append(_search(sent)(text))
     return F.concat(*found)
 

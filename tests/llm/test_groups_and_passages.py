@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from equiscan.llm import contamination, near_dup
 from equiscan.llm.components import smallest_reachable
@@ -116,3 +117,16 @@ def test_long_benchmark_items_are_found(spark, documents):
     found = docs.select("doc_id", contamination.contamination(docs, benchmark, items_at_once=10).alias("f")).collect()
     assert {r.doc_id: [(x.item_id, x.share == 1) for x in r.f] for r in found if r.f} == {
         40: [(0, True)], 41: [(0, True)], 42: [(0, False)], 43: [(1, True)], 44: [(3, True)]}
+
+
+def test_every_document_counts_for_the_places_of_words(spark):
+    """Two corpora that differ only in which words 300 documents share, last in the order in which documents are drawn."""
+    words = [f"word{i}" for i in range(300)]
+    items = [(i, " ".join(words[i:i + 20])) for i in range(0, 300, 20)]
+    order = [r[0] for r in spark.range(4500).orderBy(F.xxhash64(F.lit("sample"), "id")).collect()]
+    places = []
+    for apart in (1, 7):
+        texts = ["nothing"] * 4200 + [f"{w} {words[(i + apart) % 300]}" for i, w in enumerate(words)]
+        docs = spark.createDataFrame(list(zip(order, texts, strict=True)), "doc_id long, text string")
+        places.append(contamination.build_index(docs, items).places)
+    assert not np.allclose(np.abs(places[0] @ places[0].T), np.abs(places[1] @ places[1].T), atol=1e-2)
