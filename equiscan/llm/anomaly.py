@@ -125,7 +125,8 @@ def fit_anomalies(docs: DataFrame, labels: DataFrame, label: str = "quality", ke
     The order in which the tables are stored does not matter."""
     measured = F.pandas_udf(stats_frame, _DDL)(text)
     stats = pin(docs.select(key, measured.alias("s")).select(key, "s.*"))
-    split = sample_keys(stats, TREES * OWN, key).toPandas().sort_values([key, *COLUMNS], ignore_index=True)
+    drawn = F.broadcast(sample_keys(stats.select(key), TREES * OWN, key))
+    split = stats.join(drawn, key).toPandas().sort_values([key, *COLUMNS], ignore_index=True)
     if split.empty:
         return AnomalyModel(fit_forest(np.zeros((1, 1)), 1), -np.inf)
     forest = fit_forest(shares(split))
