@@ -15,6 +15,7 @@ the item's direction, whatever else is in it. Benchmarks are taken in blocks of
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
@@ -139,14 +140,15 @@ def numbered(words: dict[bytes, int], text: str | None) -> np.ndarray:
 def count_documents(docs: DataFrame, words: dict[bytes, int], text: str) -> tuple[np.ndarray, int]:
     """In how many documents each word occurs, and the number of documents."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(words) + 1, np.int64)  # the last place counts documents
-        for frame in frames:
+        seen: Counter[bytes] = Counter()
+
+        def add(frame: pd.DataFrame) -> int:
             for t in frame[text]:
-                present = np.unique(numbered(words, t))
-                total[present[present >= 0]] += 1
-                total[-1] += 1
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"word": seen, "n": total[seen]})
+                seen.update(words.keys() & plain_words(t))
+            return len(frame)
+
+        total = sum(each(add, frames))  # gets the number after the last word's
+        yield pd.DataFrame({"word": [*map(words.get, seen), len(words)], "n": [*seen.values(), total]})
 
     rows = docs.select(text).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total = np.zeros(len(words) + 1, np.int64)
@@ -159,19 +161,22 @@ def telling_words(texts: DataFrame, words: dict[bytes, int], weights: np.ndarray
     """The numbers of the words with a weight in all texts, and where each window begins among them, in rows
     of about :data:`CHUNK` words."""
     width = max(WINDOWS) * STRIDE
+    telling = np.append(weights > 0, False)  # the last place is that of all other words
+
+    def find(frame: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        rows = (numbered(words, t) for t in frame[text])
+        return [(own[at], at // width) for own in rows if len(at := np.flatnonzero(telling[own]))]
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, begins, size = [], [], 0
-        for t in (t for frame in frames for t in frame[text]):
-            own = numbered(words, t)
-            at = np.flatnonzero((own >= 0) & (weights[own] > 0))
-            if len(at):
-                held.append(own[at])
-                begins.append(np.unique(at // width, return_index=True)[1] + size)
-                size += len(at)
-            if size >= CHUNK:
-                yield packed(held, begins)
-                held, begins, size = [], [], 0
+        for found in each(find, frames):
+            for own, window in found:
+                held.append(own)
+                begins.append(np.flatnonzero(np.diff(window, prepend=-1)) + size)
+                size += len(own)
+                if size >= CHUNK:
+                    yield packed(held, begins)
+                    held, begins, size = [], [], 0
         if size:
             yield packed(held, begins)
 
@@ -190,12 +195,17 @@ def latent_places(told: DataFrame, weights: np.ndarray, dimensions: int = DIMENS
 
         def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             q, total = sent.value, np.zeros(sent.value.shape)
-            for row in (row for frame in frames for row in frame.itertuples()):
-                own, first = np.frombuffer(row.word, np.int32), np.frombuffer(row.begin, np.int32)
-                sums = np.repeat(np.add.reduceat(q[own], first, axis=0), np.diff([*first, len(own)]), axis=0)
-                order = np.argsort(own, kind="stable")
-                present, start = np.unique(own[order], return_index=True)
-                total[present] += row.times * np.add.reduceat(sums[order], start, axis=0)
+
+            def add(frame: pd.DataFrame) -> None:
+                for row in frame.itertuples():
+                    own, first = np.frombuffer(row.word, np.int32), np.frombuffer(row.begin, np.int32)
+                    sums = np.repeat(np.add.reduceat(q[own], first, axis=0), np.diff([*first, len(own)]), axis=0)
+                    order = np.argsort(own, kind="stable")
+                    present, start = np.unique(own[order], return_index=True)
+                    total[present] += row.times * np.add.reduceat(sums[order], start, axis=0)
+
+            for _ in each(add, frames):
+                pass
             yield pd.DataFrame({"part": [(total * weights[:, None]).astype(np.float32).tobytes()]})
 
         parts = told.mapInPandas(multiply, "part binary").toLocalIterator(prefetchPartitions=True)

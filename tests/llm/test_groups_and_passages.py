@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from equiscan.llm import contamination, near_dup
+from equiscan.llm import contamination, near_dup, workers
 from equiscan.llm.components import smallest_reachable
 
 
@@ -130,3 +131,19 @@ def test_every_document_counts_for_the_places_of_words(spark):
         docs = spark.createDataFrame(list(zip(order, texts, strict=True)), "doc_id long, text string")
         places.append(contamination.build_index(docs, items).places)
     assert not np.allclose(np.abs(places[0] @ places[0].T), np.abs(places[1] @ places[1].T), atol=1e-2)
+
+
+def test_passes_over_documents_return_their_memory(monkeypatch):
+    class Documents:
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, work, schema):
+            return list(work(iter([pd.DataFrame({"text": ["b x a", None]}), pd.DataFrame({"text": ["x " * 70 + "a b"]})])))
+
+    returned = []
+    monkeypatch.setattr(workers, "hand_back", lambda: returned.append(1))
+    rows = contamination.telling_words(Documents(), {b"a": 0, b"b": 1}, np.array([1.0, 2.0]), "text")
+    assert [(np.frombuffer(r.word[0], np.int32).tolist(), np.frombuffer(r.begin[0], np.int32).tolist())
+            for r in rows] == [([1, 0, 0, 1], [0, 2])]
+    assert returned == [1]
