@@ -74,13 +74,15 @@ def passages_of(length: int) -> list[tuple[int, int]]:
 @dataclass
 class Index:
     """``words`` numbers the benchmark's words; ``places`` has their weighted places in the latent
-    space, zeros for common ones; ``items`` the items' ids and word numbers, ``answers`` the number
+    space, zeros for common ones; ``telling`` whether a word isn't common, with a last place for all
+    words outside the benchmark; ``items`` the items' ids and word numbers, ``answers`` the number
     of words at the end that are the answer. ``passages`` has each passage's item, start and end
     there, ``vectors`` their unit vectors, ``lengths`` the lengths before, and ``needed`` the number of
     telling words that a window must have."""
 
     words: dict[bytes, int]
     places: np.ndarray
+    telling: np.ndarray
     items: list[tuple[int, list[int]]]
     answers: list[int]
     passages: list[tuple[int, int, int]]
@@ -92,7 +94,7 @@ class Index:
         """Items in the text: item id, first and last word, and the share of the item found. Each
         item is listed once, where most of it is."""
         numbers = numbered(self.words, text)
-        telling = np.flatnonzero((numbers >= 0) & self.places.any(1)[numbers])
+        telling = np.flatnonzero(self.telling[numbers])
         if not len(telling):
             return []
         blocks, first = np.unique(telling // STRIDE, return_index=True)
@@ -101,12 +103,15 @@ class Index:
         amounts = np.zeros(len(sums), np.int64)
         amounts[blocks + max(WINDOWS)] = np.diff([*first, len(telling)])
         best: dict[int, tuple[float, int, int]] = {}
+        least = self.needed.min()
         for size in WINDOWS:
-            windows = sum(sums[i:len(sums) - size + 1 + i] for i in range(size))
             own = sum(amounts[i:len(sums) - size + 1 + i] for i in range(size))
-            filled = np.flatnonzero(own >= self.needed.min())
-            norms = np.linalg.norm(windows[filled], axis=1, keepdims=True)
-            near = windows[filled] @ self.vectors.T >= np.minimum(CLOSE * norms, np.maximum(PARTLY * norms, HELD * self.lengths))
+            filled = np.flatnonzero(own >= least)
+            if not len(filled):
+                continue
+            windows = sum(sums[filled + i] for i in range(size))
+            norms = np.linalg.norm(windows, axis=1, keepdims=True)
+            near = windows @ self.vectors.T >= np.minimum(CLOSE * norms, np.maximum(PARTLY * norms, HELD * self.lengths))
             near &= own[filled, None] >= self.needed
             for at, passage in zip(*np.nonzero(near), strict=True):
                 start = (int(filled[at]) - max(WINDOWS)) * STRIDE
@@ -122,7 +127,10 @@ class Index:
         words = self.items[item][1]
         start = max(0, start - 2 * first - (last - first))
         end = min(len(numbers), end + 2 * (len(words) - last) + (last - first))
-        passage = numbers[start:end].tolist()
+        # Words outside the item don't change what is common, and most windows have too few others.
+        passage = list(filter(set(words).__contains__, numbers[start:end].tolist()))
+        if len(passage) < REWORDED * len(words):
+            return
         share = common_length(words, passage) / len(words)
         if share < REWORDED or share <= best.get(item, (0.0,))[0]:
             return
@@ -258,7 +266,8 @@ def build_index(docs: DataFrame, items: Sequence[tuple[int, str]], text: str = "
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
     vectors /= lengths[:, None]
     needed = np.array([max(1, int(TELLING * (weights[n] > 0).sum())) for n in parts])
-    return Index(words, places, numbers, [_answer_length(t) for _, t in kept], passages_at, vectors, lengths, needed)
+    telling, answers = np.append(places.any(1), False), [_answer_length(t) for _, t in kept]
+    return Index(words, places, telling, numbers, answers, passages_at, vectors, lengths, needed)
 
 
 def _blocks(rows: Iterator[tuple[int, str]], size: int) -> Iterator[list[tuple[int, str]]]:

@@ -147,3 +147,13 @@ def test_passes_over_documents_return_their_memory(monkeypatch):
     assert [(np.frombuffer(r.word[0], np.int32).tolist(), np.frombuffer(r.begin[0], np.int32).tolist())
             for r in rows] == [([1, 0, 0, 1], [0, 2])]
     assert returned == [1]
+
+
+def test_windows_without_most_of_an_item_are_not_compared(monkeypatch):
+    places = np.eye(10, dtype=np.float32)
+    index = contamination.Index(
+        {b"%d" % i: i for i in range(10)}, places, np.append(places.any(1), False), [(7, list(range(10)))], [2],
+        [(0, 0, 10)], places.sum(0, keepdims=True) / 10**0.5, np.float32([10**0.5]), np.array([1]))
+    assert index.find("x 0 1 2 3 4 5 6 7 8 9 x") == [(7, 0, 12, 1.0)]
+    monkeypatch.setattr(contamination, "common_length", None)
+    assert index.find("0 1 2 3 4 x x") == []
