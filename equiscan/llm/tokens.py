@@ -1,9 +1,10 @@
 """Byte-level BPE: texts to token ids and back, with a public vocabulary file.
 
 A text is cut into words by the vocabulary's split pattern. Each word starts as a list of single
-bytes, linked to their neighbours; a priority queue holds the pairs that the vocabulary can merge,
-by rank and then by position. Merging a pair leaves queue entries behind that name a symbol which
-has changed since, and these are skipped when they come up. Decoding joins the bytes of the ids.
+bytes. The pair that comes first in the vocabulary's merges is merged, until there is none. In long words
+the symbols are linked to their neighbours, and a priority queue holds the pairs, by rank and then by
+position. Merging a pair leaves queue entries behind that name a symbol which has changed since, and
+these are skipped when they come up. Decoding joins the bytes of the ids.
 
 Ids are stored as binary: little-endian unsigned 32-bit integers, as packed training files hold
 them.
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,34 @@ from equiscan.llm.workers import each
 #: The split pattern of byte-level vocabularies: contractions, words, numbers, signs, white space.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Words whose ids a task remembers. Beyond it the memory starts anew; results don't change.
-REMEMBERED = 1 << 17
+
+def narrow_pattern() -> re.Pattern[str]:
+    """:data:`PATTERN` for texts without characters beyond U+FFFF, in a form that is found about twice as fast."""
+    narrow = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, blanks = (
+        "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs(narrow, kind))
+        for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{blanks}{letters}{numbers}]+"
+                      f"|[{blanks}]+(?![^{blanks}])|[{blanks}]+")
+
+
+def runs(characters: str, kind: str) -> Iterator[str]:
+    """Characters of a kind that follow one another in Unicode."""
+    for found in regex.findall(f"{kind}+", characters):
+        if ord(found[-1]) - ord(found[0]) == len(found) - 1:
+            yield found
+        else:  # around the surrogates, which no text has
+            yield from found
+
+
+NARROW = narrow_pattern()
+WIDE = re.compile("[\U00010000-\U0010ffff]")
+
+#: Words whose ids a task remembers, those met last. Results don't depend on it.
+REMEMBERED = 1 << 18
+
+LONG = 48  # bytes from which a word's pairs are queued instead of looked through for each merge
+NEVER = 1 << 62  # comes after all merges
 
 
 def byte_names() -> dict[str, int]:
@@ -44,6 +73,27 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Known(dict[str, bytes]):
+    """The packed ids of words, made when a word is looked up. When half of the room is taken, its words become the
+    earlier half, from which those that are met again return."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
+        self.merge = merge
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED // 2:
+            earlier = dict(self)
+            self.clear()
+            self.earlier = earlier
+        found = self[word] = self.earlier.get(word) or packed(self.merge(word.encode()))
+        return found
+
+    def clear(self) -> None:
+        super().clear()
+        self.earlier = {}
+
+
 class Tokenizer:
     def __init__(self, vocabulary: str) -> None:
         """vocabulary: the text of a ``tokenizers`` JSON file with a byte-level BPE model."""
@@ -55,43 +105,56 @@ class Tokenizer:
         self.bytes_of |= {i: content.encode() for content, i in self.added.items()}
         self.single = [ids[c] for c, _ in sorted(names.items(), key=lambda x: x[1])]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: By first and second symbol: the merge's rank, and in the lower 32 bits the new symbol.
+        self.merges: list[dict[int, int]] = [{}] * (max(ids.values()) + 1)
+        for rank, (a, b) in enumerate(pairs):
+            self.merges[ids[a]] = self.merges[ids[a]] or {}
+            self.merges[ids[a]][ids[b]] = rank << 32 | ids[a + b]
+        byte_of = {i: b for b, i in enumerate(self.single)}
+        self.first = {(byte_of[a], byte_of[b]): found for a in byte_of for b, found in self.merges[a].items() if b in byte_of}
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
-        self.known: dict[str, bytes] = {}
+        self.known = Known(self.merge)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
-        single, known = self.single, self.merges.get
-        symbols = [single[b] for b in word]
-        end = len(symbols)
+        symbols, merges = [self.single[b] for b in word], self.merges
+        if len(word) >= LONG:
+            return self._merge_queued(symbols)
+        found = [*map(self.first.get, zip(word, word[1:]), repeat(NEVER)), NEVER]
+        while (best := min(found)) < NEVER:
+            at = found.index(best)
+            new = symbols[at] = best & 0xFFFFFFFF
+            del symbols[at + 1], found[at]
+            if at:
+                found[at - 1] = merges[symbols[at - 1]].get(new, NEVER)
+            if at + 1 < len(symbols):
+                found[at] = merges[new].get(symbols[at + 1], NEVER)
+        return symbols
+
+    def _merge_queued(self, symbols: list[int]) -> list[int]:
+        merges, end = self.merges, len(symbols)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = [(found[0], i, found[1], *pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-                 if (found := known(pair))]
+        queue = [(found, i, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (found := merges[a].get(b))]
         heapq.heapify(queue)
         while queue:
-            _, left, new, first, second = heapq.heappop(queue)
+            best, left, first, second = heapq.heappop(queue)
             right = after[left]
             if symbols[left] != first or right == end or symbols[right] != second:
                 continue  # stale: one of the two has been merged since
+            new = best & 0xFFFFFFFF
             symbols[left], symbols[right] = new, -1
             right = after[left] = after[right]
             if right < end:
                 before[right] = left
-                if found := known(pair := (new, symbols[right])):
-                    heapq.heappush(queue, (found[0], left, found[1], *pair))
-            if (earlier := before[left]) >= 0 and (found := known(pair := (symbols[earlier], new))):
-                heapq.heappush(queue, (found[0], earlier, found[1], *pair))
+                if found := merges[new].get(symbols[right]):
+                    heapq.heappush(queue, (found, left, new, symbols[right]))
+            if (earlier := before[left]) >= 0 and (found := merges[symbols[earlier]].get(new)):
+                heapq.heappush(queue, (found, earlier, symbols[earlier], new))
         return [s for s in symbols if s >= 0]
 
     def _pieces(self, text: str) -> Iterator[bytes]:
-        known = self.known
-        for word in PATTERN.findall(text):
-            found = known.get(word)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[word] = packed(self.merge(word.encode()))
-            yield found
+        pattern = PATTERN if WIDE.search(text) else NARROW
+        return map(self.known.__getitem__, pattern.findall(text))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null text has none. Added tokens found in it get their own id."""

@@ -30,6 +30,22 @@ def test_ids_and_texts_equal_the_tokenizers_library(documents):
         assert row.decoded == (text or "") == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_that_return_are_merged_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    merged = []
+    known = tokens.Known(lambda word: merged.append(word) or [len(word)])
+    for i in range(30):
+        assert known["often"] == tokens.packed([5]) and known[f"{i}"] == tokens.packed([len(f"{i}")])
+    assert merged.count(b"often") == 1 and len(known) + len(known.earlier) <= 8
+
+
+def test_both_split_patterns_agree():
+    rng = random.Random(5)
+    every = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    for text in ["".join(f"a {c}x " for c in every), *("".join(rng.choices(every[:99] + list(" \n'stl"), k=60)) for _ in range(999))]:
+        assert tokens.NARROW.findall(text) == tokens.PATTERN.findall(text)
+
+
 def brute_stats(text):
     words = [w for w in "".join(" " if c in "\t\n\r\v\f" else c for c in text).split(" ") if w]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
