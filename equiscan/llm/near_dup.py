@@ -116,7 +116,7 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
 def _sets(batches: Iterator[pd.Series]) -> Iterator[Iterator[np.ndarray]]:
     """The shingle sets of each batch of a task's texts. What is kept of words goes with the task."""
     known = _WordHashes()
-    yield from each(lambda texts: (shingle_set(t, known) for t in texts), batches)
+    yield from each(lambda texts: (shingle_set(t, known) for t in texts), batches, known.clear)
 
 
 def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

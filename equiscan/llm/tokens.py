@@ -183,8 +183,9 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", ids:
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(sent.value)
-        tokenizer.known.clear()  # of an earlier task
-        yield from each(lambda texts: pd.Series([tokenizer.encode(t) for t in texts], dtype=object), batches)
+        tokenizer.known.clear()  # of a task that ended early
+        yield from each(lambda texts: pd.Series([tokenizer.encode(t) for t in texts], dtype=object), batches,
+                        tokenizer.known.clear)
 
     return docs.withColumn(ids, F.pandas_udf(encode, "binary")(text))
 

@@ -7,6 +7,16 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lets a session hand texts to its Python workers about 4 MB at a time, unless it has a limit of its own.
+    Up to 64 MB are usual, of which an executor and its workers hold several copies for every task."""
+    if spark.conf.get(BATCH, None) is None:
+        spark.conf.set(BATCH, "4m")
 
 
 def hand_back() -> None:
@@ -17,7 +27,10 @@ def hand_back() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
-def each(work: Callable, batches: Iterator) -> Iterator:
-    """``work`` on every batch of a task, and then :func:`hand_back`."""
+def each(work: Callable, batches: Iterator, forget: Callable[[], None] | None = None) -> Iterator:
+    """``work`` on every batch of a task, and then :func:`hand_back`. Before that, ``forget`` drops what the task
+    has kept from one batch to the next."""
     yield from map(work, batches)
+    if forget:
+        forget()
     hand_back()

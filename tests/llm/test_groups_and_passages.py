@@ -149,6 +149,14 @@ def test_passes_over_documents_return_their_memory(monkeypatch):
     assert returned == [1]
 
 
+def test_words_are_forgotten_before_memory_is_returned(monkeypatch):
+    known, left = near_dup._WordHashes(), []
+    monkeypatch.setattr(near_dup, "_WordHashes", lambda: known)
+    monkeypatch.setattr(workers, "hand_back", lambda: left.append(len(known)))
+    assert [len(s) for sets in near_dup._sets(iter([pd.Series(["a b c", None])])) for s in sets] == [1, 0]
+    assert left == [0]
+
+
 def test_windows_without_most_of_an_item_are_not_compared(monkeypatch):
     places = np.eye(10, dtype=np.float32)
     index = contamination.Index(

@@ -1,8 +1,13 @@
 """The pipeline's stages on a small corpus. Its texts and credentials are made up."""
 
 import random
+from collections.abc import Iterator
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+
+from equiscan.llm.workers import BATCH
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -44,3 +49,25 @@ def test_repeated_rows_and_copies_without_an_id_stay_once(spark, tmp_path):
 def test_texts_without_letters_go_also_without_labels(spark, documents, tmp_path):
     docs = documents([None, "", "12 34", "a word", "слово", "1 字"])
     assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()) == [3, 4, 5]
+
+
+@pytest.mark.parametrize(("limit", "most"), [(None, 5), ("8m", 9)])
+def test_stages_send_texts_in_small_batches_unless_the_session_has_a_limit(spark, documents, tmp_path, limit, most):
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from (pd.Series([len(texts)] * len(texts)) for texts in batches)
+
+    spark.createDataFrame([(1, "an item of text")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    million = spark.range(0, 20, 1, 1).select(F.repeat(F.lit("abcdefgh"), 1 << 17).alias("text"))
+    for name, stage in corpus_pipeline.STAGES:
+        if name == "credentials":  # works without Python
+            continue
+        spark.conf.unset(BATCH)
+        try:
+            if limit:
+                spark.conf.set(BATCH, limit)
+            stage(spark, documents(["a word"]), str(tmp_path))
+            sizes = {r.n for r in million.select(F.pandas_udf(count, "long")("text").alias("n")).collect()}
+        finally:
+            spark.conf.unset(BATCH)
+        assert most - 2 <= max(sizes) <= most, name
